@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 
 from stationcounts.functions import time as tf
 from stationcounts.operators import calendar as cal
-from stationcounts.operators import cleaning, rollup, summary
+from stationcounts.operators import (
+    analytics,
+    approx,
+    audit,
+    cleaning,
+    metadata,
+    rollup,
+    summary,
+)
 from stationcounts.plans import pipeline
 from stationcounts.profile import DEFAULT_PROFILE, Profile
+from stationcounts.schemas import READING_COLUMNS
 from stationcounts.session import scratch_dir
 from stationcounts.sources import holidays as hol
 from stationcounts.sources.readings import (
@@ -161,3 +170,217 @@ def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station summary without storing it: the lazy plan of the flagship query."""
     return summary.station_summary(_station_days(spark, tables_dir, DEFAULT_PROFILE))
 
+
+
+# --- reports on station-days and the summary --------------------------------------------
+
+def _summary_from(days: DataFrame, profile: Profile) -> DataFrame:
+    return summary.station_summary(days, profile)
+
+
+def period_station_days(spark: SparkSession, tables_dir: str,
+                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return analytics.period_station_days(_station_days(spark, tables_dir, profile), profile)
+
+
+def district_summary(spark: SparkSession, tables_dir: str,
+                     profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    days = _station_days(spark, tables_dir, profile)
+    return analytics.district_summary(_summary_from(days, profile), profile)
+
+
+def district_daily_totals(spark: SparkSession, tables_dir: str,
+                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return analytics.district_daily_totals(_station_days(spark, tables_dir, profile))
+
+
+def period_shares(spark: SparkSession, tables_dir: str,
+                  profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    days = _station_days(spark, tables_dir, profile)
+    return analytics.period_shares(_summary_from(days, profile), profile)
+
+
+def top_stations_by_period(spark: SparkSession, tables_dir: str,
+                           profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    days = _station_days(spark, tables_dir, profile)
+    return analytics.top_stations_by_period(_summary_from(days, profile), profile)
+
+
+def day_over_day_change(spark: SparkSession, tables_dir: str,
+                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return analytics.day_over_day_change(_station_days(spark, tables_dir, profile))
+
+
+def weekly_station_totals(spark: SparkSession, tables_dir: str,
+                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return analytics.weekly_station_totals(_station_days(spark, tables_dir, profile))
+
+
+def station_day_variability(spark: SparkSession, tables_dir: str,
+                            profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return analytics.station_day_variability(_station_days(spark, tables_dir, profile))
+
+
+def anomalous_station_days(spark: SparkSession, tables_dir: str,
+                           profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return analytics.anomalous_station_days(_station_days(spark, tables_dir, profile))
+
+
+def holiday_vs_typical(spark: SparkSession, tables_dir: str,
+                       profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    readings, calendar = _inputs(spark, tables_dir)
+    all_days = pipeline.station_days(readings, calendar, profile, weekdays_only=False,
+                                     exclude_holiday_dates=False)
+    holiday_days = cal.weekend_or_holiday(
+        all_days.filter(tf.is_weekday("service_date", profile)), calendar, profile,
+        holidays=True)
+    typical = _summary_from(pipeline.station_days(readings, calendar, profile), profile)
+    names = calendar.select(hol.parse_iso_date("holiday_date").alias("service_date"),
+                            "holiday_name").groupBy("service_date").agg(
+        F.array_sort(F.collect_set("holiday_name")).alias("holiday_names"))
+    return analytics.holiday_vs_typical(holiday_days, typical, names)
+
+
+def _eligible_full(readings, calendar, profile):
+    rows = cleaning.valid_full_readings(ingested_rows(readings, profile))
+    return cal.eligible_readings(rows, calendar, profile, columns=READING_COLUMNS)
+
+
+def hourly_weekday_profile(spark: SparkSession, tables_dir: str,
+                           profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    readings, calendar = _inputs(spark, tables_dir)
+    elig = pipeline.eligible(readings, calendar, profile)
+    days = pipeline.station_days(readings, calendar, profile)
+    return analytics.hourly_weekday_profile(elig, days)
+
+
+def peak_hour(spark: SparkSession, tables_dir: str,
+              profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return analytics.peak_hour(hourly_weekday_profile(spark, tables_dir, profile))
+
+
+def speed_occupancy_daily(spark: SparkSession, tables_dir: str,
+                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    readings, calendar = _inputs(spark, tables_dir)
+    days = pipeline.station_days(readings, calendar, profile)
+    return analytics.speed_occupancy_daily(_eligible_full(readings, calendar, profile), days)
+
+
+def lane_daily_flows(spark: SparkSession, tables_dir: str,
+                     profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    readings, calendar = _inputs(spark, tables_dir)
+    days = pipeline.station_days(readings, calendar, profile)
+    return analytics.lane_daily_flows(_eligible_full(readings, calendar, profile), days)
+
+
+def station_days_deduplicated(spark: SparkSession, tables_dir: str,
+                              profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Station-days with exactly repeated eligible readings counted once."""
+    elig = pipeline.eligible(*_inputs(spark, tables_dir), profile).dropDuplicates()
+    return rollup.complete_days(rollup.candidate_station_days(elig, profile), profile)
+
+
+# --- feed audits -------------------------------------------------------------------------
+
+def _valid_full(spark, tables_dir, profile):
+    return cleaning.valid_full_readings(ingested_rows(read_readings(spark, tables_dir), profile))
+
+
+def duplicate_readings(spark: SparkSession, tables_dir: str,
+                       profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return audit.duplicate_readings(_valid_full(spark, tables_dir, profile))
+
+
+def off_grid_readings(spark: SparkSession, tables_dir: str,
+                      profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return audit.off_grid_readings(_valid_full(spark, tables_dir, profile), profile)
+
+
+def missing_slots(spark: SparkSession, tables_dir: str,
+                  profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return audit.missing_slots(pipeline.eligible(*_inputs(spark, tables_dir), profile), profile)
+
+
+def station_coverage_report(spark: SparkSession, tables_dir: str,
+                            profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    readings, calendar = _inputs(spark, tables_dir)
+    elig = pipeline.eligible(readings, calendar, profile)
+    days = pipeline.station_days(readings, calendar, profile)
+    return audit.station_coverage_report(elig, days, profile)
+
+
+def attribute_splits(spark: SparkSession, tables_dir: str,
+                     profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return audit.attribute_splits(pipeline.eligible(*_inputs(spark, tables_dir), profile))
+
+
+def station_key_history(spark: SparkSession, tables_dir: str,
+                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return audit.station_key_history(_valid_full(spark, tables_dir, profile))
+
+
+def file_arrival_audit(spark: SparkSession, tables_dir: str,
+                       profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return audit.file_arrival_audit(read_readings(spark, tables_dir), profile)
+
+
+def second_deliveries(spark: SparkSession, tables_dir: str,
+                      profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return audit.second_deliveries(read_readings(spark, tables_dir), profile)
+
+
+def folder_month_mismatch(spark: SparkSession, tables_dir: str,
+                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return audit.folder_month_mismatch(read_readings(spark, tables_dir), profile)
+
+
+def arrivals_by_landing_day(spark: SparkSession, tables_dir: str,
+                            profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return audit.arrivals_by_landing_day(read_readings(spark, tables_dir), profile)
+
+
+# --- station metadata ---------------------------------------------------------------------
+
+def station_meta_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metadata.station_meta_current(read_station_meta(spark, tables_dir))
+
+
+def station_meta_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metadata.station_meta_history(read_station_meta(spark, tables_dir))
+
+
+def meta_mismatch(spark: SparkSession, tables_dir: str,
+                  profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    history = metadata.station_meta_history(read_station_meta(spark, tables_dir))
+    valid = cleaning.valid_readings(ingested_rows(read_readings(spark, tables_dir), profile))
+    return metadata.meta_mismatch(valid, history)
+
+
+def summary_with_location(spark: SparkSession, tables_dir: str,
+                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    days = _station_days(spark, tables_dir, profile)
+    current = metadata.station_meta_current(read_station_meta(spark, tables_dir))
+    return metadata.summary_with_location(_summary_from(days, profile), current)
+
+
+def corridor_profile(spark: SparkSession, tables_dir: str,
+                     profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return metadata.corridor_profile(summary_with_location(spark, tables_dir, profile))
+
+
+# --- approximate monitors ----------------------------------------------------------------
+
+def approx_distinct_stations(spark: SparkSession, tables_dir: str,
+                             profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    valid = cleaning.valid_readings(ingested_rows(read_readings(spark, tables_dir), profile))
+    return approx.approx_distinct_stations(valid, tf.service_date("timestamp", profile))
+
+
+def approx_count_day_quantiles(spark: SparkSession, tables_dir: str,
+                               profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return approx.approx_count_day_quantiles(_station_days(spark, tables_dir, profile))
+
+
+def approx_daily_coverage(spark: SparkSession, tables_dir: str,
+                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return approx.approx_daily_coverage(pipeline.eligible(*_inputs(spark, tables_dir), profile))

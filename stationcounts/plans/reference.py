@@ -3,7 +3,8 @@
 The texts live in ``sql/<job>.sql`` beside this module. They are written against views
 named after the delivered tables, in a different form from the Spark plans (``COUNT
 DISTINCT`` and ``CASE`` instead of two-level aggregation). A line ``-- @include name``
-pulls in the shared fragment ``sql/name.sql`` once.
+pulls in the shared fragment ``sql/name.sql`` once; ``-- @provide name`` marks that
+fragment as already defined by the file itself, so later includes skip it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 import re
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-_INCLUDE = re.compile(r"^-- @include (\w+)\s*$", re.MULTILINE)
+_DIRECTIVE = re.compile(r"^-- @(include|provide) (\w+)\s*$", re.MULTILINE)
 
 
 def _expand(name: str, seen: set[str]) -> str:
@@ -20,13 +21,13 @@ def _expand(name: str, seen: set[str]) -> str:
         text = fh.read()
 
     def repl(m: re.Match) -> str:
-        inc = m.group(1)
+        kind, inc = m.group(1), m.group(2)
         if inc in seen:
             return ""
         seen.add(inc)
-        return _expand(inc, seen)
+        return "" if kind == "provide" else _expand(inc, seen)
 
-    return _INCLUDE.sub(repl, text)
+    return _DIRECTIVE.sub(repl, text)
 
 
 def reference_sql(name: str) -> str:
