@@ -16,8 +16,10 @@ from stationcounts.operators import (
     analytics,
     approx,
     audit,
+    changes,
     cleaning,
     metadata,
+    modeling,
     rollup,
     summary,
 )
@@ -384,3 +386,70 @@ def approx_count_day_quantiles(spark: SparkSession, tables_dir: str,
 def approx_daily_coverage(spark: SparkSession, tables_dir: str,
                           profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     return approx.approx_daily_coverage(pipeline.eligible(*_inputs(spark, tables_dir), profile))
+
+
+# --- change tracking and storage ---------------------------------------------------------
+
+REFRESH_CUTOFF = "2025-10-15 00:00:00"
+
+
+def _landed_before(readings: DataFrame, cutoff: str) -> DataFrame:
+    return readings.filter(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+
+
+def station_days_changes(spark: SparkSession, tables_dir: str,
+                         profile: Profile = DEFAULT_PROFILE,
+                         cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Station-days added, removed or changed by the files that landed after ``cutoff``."""
+    readings, calendar = _inputs(spark, tables_dir)
+    before = pipeline.station_days(_landed_before(readings, cutoff), calendar, profile)
+    after = pipeline.station_days(readings, calendar, profile)
+    return changes.station_days_changes(before, after, profile)
+
+
+def summary_merge(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT_PROFILE,
+                  cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Store the summary as of ``cutoff``, then merge in only the keys later files touched."""
+    readings, calendar = _inputs(spark, tables_dir)
+    before = pipeline.station_days(_landed_before(readings, cutoff), calendar, profile)
+    after = pipeline.station_days(readings, calendar, profile)
+    path = scratch_dir(spark, "station_summary")
+    materialize(spark, summary.station_summary(before, profile), path)
+    delta = changes.station_days_changes(before, after, profile)
+    return changes.summary_merge(spark, path, delta, after, profile)
+
+
+def day_completion_times(spark: SparkSession, tables_dir: str,
+                         profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    readings, calendar = _inputs(spark, tables_dir)
+    days = pipeline.station_days(readings, calendar, profile)
+    return changes.day_completion_times(_eligible_full(readings, calendar, profile), days,
+                                        profile)
+
+
+def partitioned_station_days(spark: SparkSession, tables_dir: str,
+                             profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Station-days stored partitioned by year and month_number (overwrite), read back."""
+    days = _station_days(spark, tables_dir, profile)
+    return materialize(spark, days, scratch_dir(spark, "station_days_by_month"),
+                       partition_by=("year", "month_number"))
+
+
+# --- modelling ----------------------------------------------------------------------------
+
+def interpolated_station_days(spark: SparkSession, tables_dir: str,
+                              profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return modeling.interpolated_station_days(
+        pipeline.eligible(*_inputs(spark, tables_dir), profile), profile)
+
+
+def station_profile_clusters(spark: SparkSession, tables_dir: str,
+                             profile: Profile = DEFAULT_PROFILE, k: int = 4) -> DataFrame:
+    return modeling.station_profile_clusters(period_shares(spark, tables_dir, profile), k=k)
+
+
+def daily_count_forecast(spark: SparkSession, tables_dir: str,
+                         profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    readings, calendar = _inputs(spark, tables_dir)
+    days = pipeline.station_days(readings, calendar, profile)
+    return modeling.daily_count_forecast(days, hol.holiday_dates(calendar), profile)

@@ -16,23 +16,28 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 _DIRECTIVE = re.compile(r"^-- @(include|provide) (\w+)\s*$", re.MULTILINE)
 
 
-def _expand(name: str, seen: set[str]) -> str:
+def _read(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        text = fh.read()
+        return fh.read()
+
+
+def expand_text(text: str, seen: set[str] | None = None) -> str:
+    """Resolve the include and provide directives of an SQL text."""
+    seen = set() if seen is None else seen
 
     def repl(m: re.Match) -> str:
         kind, inc = m.group(1), m.group(2)
         if inc in seen:
             return ""
         seen.add(inc)
-        return "" if kind == "provide" else _expand(inc, seen)
+        return "" if kind == "provide" else expand_text(_read(inc), seen)
 
     return _DIRECTIVE.sub(repl, text)
 
 
 def reference_sql(name: str) -> str:
     """Full SQL text of job ``name`` with its fragments expanded."""
-    return _expand(name, set())
+    return expand_text(_read(name))
 
 
 def available() -> list[str]:

@@ -54,8 +54,11 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def holiday_dates(calendar: DataFrame) -> DataFrame:
-    """Each excluded date once, whatever its name or type."""
-    return calendar.select(parse_iso_date("holiday_date").alias("holiday_date")).filter(
+    """Each excluded date once, whatever its name or type; accepts the delivered calendar
+    (ISO text) or the typed holiday table."""
+    typed = dict(calendar.dtypes).get("holiday_date") == "date"
+    d = F.col("holiday_date") if typed else parse_iso_date("holiday_date")
+    return calendar.select(d.alias("holiday_date")).filter(
         F.col("holiday_date").isNotNull()
     ).distinct()
 
