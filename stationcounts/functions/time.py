@@ -32,10 +32,14 @@ def minute_of_day(ts: str | Column = "timestamp") -> Column:
 
 def service_date(ts: str | Column = "timestamp", profile: Profile = DEFAULT_PROFILE) -> Column:
     """The service day a reading belongs to: readings before the day start count for the
-    previous date, so 2025-09-04 01:00 belongs to 2025-09-03."""
+    previous date, so 2025-09-04 01:00 belongs to 2025-09-03.
+
+    Wall-clock arithmetic on ``TIMESTAMP_NTZ`` (no zone, so no daylight-saving shift):
+    the date of the timestamp moved back by the day start.
+    """
     ts = _col(ts)
-    day = F.to_date(ts)
-    return F.when(minute_of_day(ts) < profile.day_start_minute, F.date_sub(day, 1)).otherwise(day)
+    shift = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(profile.day_start_minute))
+    return F.to_date(ts - shift)
 
 
 def time_period(
@@ -79,6 +83,13 @@ def in_window(date: str | Column = "service_date", profile: Profile = DEFAULT_PR
     return (F.year(d) == profile.year) & F.month(d).isin(list(profile.months))
 
 
+def months_contiguous(profile: Profile = DEFAULT_PROFILE) -> bool:
+    """True when the window's months form one run, so that the raw timestamp range of
+    ``window_timestamp_filter`` already selects exactly the window's service dates."""
+    months = sorted(set(profile.months))
+    return months == list(range(months[0], months[-1] + 1))
+
+
 def is_weekday(date: str | Column = "service_date", profile: Profile = DEFAULT_PROFILE) -> Column:
     return iso_weekday(date).isin(list(profile.weekdays))
 
@@ -93,19 +104,53 @@ def window_timestamp_filter(
     return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
 
 
+_EPOCH_DATE = dt.date(1970, 1, 1)
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def micros_of_day(ts: str | Column = "timestamp") -> Column:
+    """Microseconds since midnight of a wall-clock timestamp.
+
+    Built from the time fields, which read ``TIMESTAMP_NTZ`` without any zone; casts to a
+    zoned timestamp (and ``timestamp_diff``) would shift with the session time zone.
+    """
+    ts = _col(ts)
+    secs = F.date_part(F.lit("SECOND"), ts)
+    return (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (secs * 1_000_000).cast("long"))
+
+
+def ntz_micros(ts: str | Column = "timestamp") -> Column:
+    """Microseconds of a wall-clock timestamp since 1970-01-01 00:00, zone-free."""
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH_DATE)).cast("long")
+    return days * _MICROS_PER_DAY + micros_of_day(ts)
+
+
 def on_grid(ts: str | Column = "timestamp", profile: Profile = DEFAULT_PROFILE) -> Column:
     """True when a timestamp is a whole multiple of the reading interval."""
+    return micros_of_day(ts) % F.lit(profile.interval_minutes * 60 * 1_000_000) == 0
+
+
+def truncate_to(ts: str | Column, step_minutes: int) -> Column:
+    """The timestamp truncated down to a multiple of ``step_minutes`` (which divides a day),
+    as midnight plus a whole number of steps: zone-free."""
     ts = _col(ts)
-    micros = F.unix_micros(ts.cast("timestamp"))
-    return micros % F.lit(profile.interval_minutes * 60 * 1_000_000) == 0
+    minutes = F.hour(ts) * 60 + F.minute(ts)
+    floored = minutes - F.pmod(minutes, F.lit(step_minutes))
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), floored)
 
 
 def grid_slot(ts: str | Column = "timestamp", profile: Profile = DEFAULT_PROFILE) -> Column:
     """The timestamp truncated down to the reading grid."""
-    ts = _col(ts)
-    step = profile.interval_minutes * 60 * 1_000_000
-    micros = F.unix_micros(ts.cast("timestamp"))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step))).cast("timestamp_ntz")
+    return truncate_to(ts, profile.interval_minutes)
+
+
+def add_minutes(ts: str | Column, minutes) -> Column:
+    """Wall-clock timestamp plus a whole number of minutes (a column or an int)."""
+    m = minutes if isinstance(minutes, Column) else F.lit(minutes)
+    return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), m)
 
 
 def day_start(date: str | Column, profile: Profile = DEFAULT_PROFILE, days: int = 0) -> Column:
@@ -119,8 +164,13 @@ def day_start(date: str | Column, profile: Profile = DEFAULT_PROFILE, days: int
 
 def hours_between(later: Column, earlier: Column) -> Column:
     """Fractional hours from ``earlier`` to ``later`` (both wall-clock timestamps)."""
-    diff = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return diff / F.lit(3_600_000_000.0)
+    return (ntz_micros(later) - ntz_micros(earlier)) / F.lit(3_600_000_000.0)
+
+
+def week_start(date: str | Column) -> Column:
+    """Monday of the ISO week of a date."""
+    d = _col(date)
+    return F.date_sub(d, F.weekday(d))
 
 
 def date_literal(d: dt.date) -> Column:

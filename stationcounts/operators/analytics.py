@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationcounts.functions import time as tf
 from stationcounts.profile import DEFAULT_PROFILE, STATION_KEY, Profile
 
 
@@ -97,7 +98,7 @@ def day_over_day_change(days: DataFrame) -> DataFrame:
 
 def weekly_station_totals(days: DataFrame) -> DataFrame:
     """Per station key and ISO week (starting Monday): days, total, mean and extremes."""
-    week = F.date_trunc("week", F.col("service_date").cast("timestamp")).cast("date")
+    week = tf.week_start("service_date")
     out = days.groupBy(*STATION_KEY, week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("days"),
         F.sum("count_day").alias("total_count"),

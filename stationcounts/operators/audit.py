@@ -6,7 +6,7 @@ then rolled up, so no step needs a distinct count over the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcounts.functions import text as tx
@@ -41,26 +41,38 @@ def off_grid_readings(valid_full: DataFrame, profile: Profile = DEFAULT_PROFILE)
 def missing_slots(eligible: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Grid slots of each eligible station-day (station alone) without a reading.
 
-    The slot set of a day is generated from the station-days present (a bounded number per
-    day) and anti-joined with the distinct timestamps seen; an off-grid reading matches no
-    slot and a repeated one fills its slot once.
+    Only on-grid readings fill a slot, so each station-day is reduced to its distinct
+    filled slot numbers (at most one row per slot, whatever the raw row count) and walked in
+    order: the runs between consecutive filled slots, before the first and after the last
+    are emitted. The work grows with the readings and the gaps, not with every possible
+    slot, and no window partition holds more than a day of slots.
     """
-    seen = eligible.select("station", "service_date", "timestamp").distinct()
-    day_list = seen.select("station", "service_date").distinct()
     n = profile.readings_per_day
     step = profile.interval_minutes
-    slots = day_list.select(
-        "station", "service_date",
-        F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("i"))
-    slots = slots.select(
-        "station", "service_date",
-        (tf.day_start("service_date", profile)
-         + F.make_dt_interval(F.lit(0), F.lit(0), F.col("i") * step)).cast("timestamp_ntz")
-        .alias("slot"))
-    filled = seen.select("station", "service_date", F.col("timestamp").alias("slot"))
-    gaps = slots.join(filled, ["station", "service_date", "slot"], "left_anti")
-    return gaps.select("station", "service_date", "slot",
-                       tf.time_period(None, profile, ts="slot").alias("time_period"))
+    offset = F.pmod(tf.minute_of_day("timestamp") - profile.day_start_minute, F.lit(1440))
+    on = eligible.filter(tf.on_grid("timestamp", profile)).select(
+        "station", "service_date", (offset / step).cast("int").alias("idx")).distinct()
+    w = Window.partitionBy("station", "service_date").orderBy("idx")
+    runs = on.select(
+        "station", "service_date", "idx",
+        F.coalesce(F.lag("idx").over(w), F.lit(-1)).alias("prev"),
+        F.lead("idx").over(w).alias("next"))
+    before = runs.filter(F.col("idx") - F.col("prev") > 1).select(
+        "station", "service_date", F.col("prev") + 1, F.col("idx") - 1)
+    after = runs.filter(F.col("next").isNull() & (F.col("idx") < n - 1)).select(
+        "station", "service_date", F.col("idx") + 1, F.lit(n - 1))
+    empty = eligible.groupBy("station", "service_date").agg(
+        F.max(tf.on_grid("timestamp", profile)).alias("any_on")).filter(~F.col("any_on")).select(
+        "station", "service_date", F.lit(0), F.lit(n - 1))
+    spans = before.toDF("station", "service_date", "lo", "hi").unionByName(
+        after.toDF("station", "service_date", "lo", "hi")).unionByName(
+        empty.toDF("station", "service_date", "lo", "hi"))
+    gaps = spans.select("station", "service_date",
+                        F.explode(F.sequence("lo", "hi")).alias("i"))
+    slot = tf.add_minutes(tf.day_start("service_date", profile), F.col("i") * step)
+    return gaps.select("station", "service_date", slot.alias("slot")).select(
+        "station", "service_date", "slot",
+        tf.time_period(None, profile, ts="slot").alias("time_period"))
 
 
 def station_coverage_report(eligible: DataFrame, days: DataFrame,

@@ -63,8 +63,9 @@ def eligible_readings(
     Every rule uses the service date. The raw timestamp range is applied as well so that
     the window reaches the Parquet scan.
     """
-    df = valid.filter(tf.window_timestamp_filter("timestamp", profile))
-    df = with_service_time(df, profile).filter(tf.in_window("service_date", profile))
+    df = with_service_time(valid.filter(tf.window_timestamp_filter("timestamp", profile)), profile)
+    if not tf.months_contiguous(profile):
+        df = df.filter(tf.in_window("service_date", profile))
     if weekdays_only:
         df = df.filter(tf.is_weekday("service_date", profile))
     if exclude_holiday_dates and calendar is not None:

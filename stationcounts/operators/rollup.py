@@ -16,7 +16,7 @@ spread over all tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationcounts.functions import time as tf
@@ -45,6 +45,48 @@ def per_timestamp(readings: DataFrame) -> DataFrame:
     )
 
 
+def _in(period) -> Column:
+    return F.col("period") == period.label
+
+
+def daily_totals() -> list[Column]:
+    """Day flow and day samples: every row adds (a repeated reading adds twice)."""
+    return [F.sum("flow").alias("count_day"), F.sum("samples").alias("samples_day")]
+
+
+def period_flow(profile: Profile = DEFAULT_PROFILE) -> list[Column]:
+    """Flow per period; 0.0 for a period without readings (a fixed-value pivot)."""
+    return [F.sum(F.when(_in(p), F.col("flow")).otherwise(F.lit(0.0))).alias(f"count_{p.name}")
+            for p in profile.periods]
+
+
+def period_samples(profile: Profile = DEFAULT_PROFILE) -> list[Column]:
+    """Samples per period, as double (the later weights); 0.0 when empty."""
+    return [F.sum(F.when(_in(p), F.col("samples").cast("double")).otherwise(F.lit(0.0)))
+            .alias(f"samples_{p.name}") for p in profile.periods]
+
+
+def daily_coverage() -> list[Column]:
+    """Distinct timestamps of the day: one level-1 row per timestamp, so a plain count."""
+    return [F.count(F.lit(1)).alias("periods_day")]
+
+
+def period_coverage(profile: Profile = DEFAULT_PROFILE) -> list[Column]:
+    """Distinct timestamps per period (a timestamp lies in exactly one period)."""
+    return [F.count_if(_in(p)).alias(f"periods_{p.name}") for p in profile.periods]
+
+
+def observation_quality() -> list[Column]:
+    """Mean and minimum of the non-NULL percent_observed values of every row."""
+    return [F.try_divide(F.sum("pct_sum"), F.sum("pct_n")).alias("average_percent_observed"),
+            F.min("pct_min").alias("minimum_percent_observed")]
+
+
+def reading_span() -> list[Column]:
+    return [F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp")]
+
+
 def candidate_station_days(eligible: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Totals, coverage and quality per service date and station key, before completeness.
 
@@ -57,23 +99,8 @@ def candidate_station_days(eligible: DataFrame, profile: Profile = DEFAULT_PROFI
         "service_date": tf.service_date("timestamp", profile),
         "period": tf.time_period(None, profile),
     })
-    aggs = [F.sum("flow").alias("count_day")]
-    for p in profile.periods:
-        aggs.append(F.sum(F.when(F.col("period") == p.label, F.col("flow"))
-                          .otherwise(F.lit(0.0))).alias(f"count_{p.name}"))
-    aggs.append(F.sum("samples").alias("samples_day"))
-    for p in profile.periods:
-        aggs.append(F.sum(F.when(F.col("period") == p.label, F.col("samples").cast("double"))
-                          .otherwise(F.lit(0.0))).alias(f"samples_{p.name}"))
-    aggs.append(F.count(F.lit(1)).alias("periods_day"))
-    for p in profile.periods:
-        aggs.append(F.count_if(F.col("period") == p.label).alias(f"periods_{p.name}"))
-    aggs += [
-        F.try_divide(F.sum("pct_sum"), F.sum("pct_n")).alias("average_percent_observed"),
-        F.min("pct_min").alias("minimum_percent_observed"),
-        F.min("timestamp").alias("first_timestamp"),
-        F.max("timestamp").alias("last_timestamp"),
-    ]
+    aggs = (daily_totals() + period_flow(profile) + period_samples(profile) + daily_coverage()
+            + period_coverage(profile) + observation_quality() + reading_span())
     days = level1.groupBy("service_date", *STATION_KEY).agg(*aggs)
     days = days.withColumns(tf.calendar_fields("service_date"))
     return days.select(*station_day_columns(profile))

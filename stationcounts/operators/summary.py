@@ -17,6 +17,14 @@ def summary_columns(profile: Profile = DEFAULT_PROFILE) -> list[str]:
     return cols
 
 
+def contributing_days() -> list:
+    """Days behind a summary row: count, first and last service date. Station-day rows are
+    unique per service date and station key, so the count needs no distinct aggregate."""
+    return [F.count(F.lit(1)).alias("number_of_weekdays"),
+            F.min("service_date").alias("first_service_date"),
+            F.max("service_date").alias("last_service_date")]
+
+
 def station_averages(
     days: DataFrame,
     profile: Profile = DEFAULT_PROFILE,
@@ -34,11 +42,7 @@ def station_averages(
                          profile.expected(m)).alias(f"count_{m}")
         for m in profile.measures
     ]
-    aggs += [
-        F.count(F.lit(1)).alias("number_of_weekdays"),
-        F.min("service_date").alias("first_service_date"),
-        F.max("service_date").alias("last_service_date"),
-    ]
+    aggs += contributing_days()
     windowed = days.filter(tf.in_window("service_date", profile))
     out = windowed.groupBy("year", *extra_keys, *STATION_KEY).agg(*aggs)
     label_col = F.lit(profile.analysis_label) if label is None else label
@@ -86,3 +90,30 @@ def summary_vs_unweighted(station_days: DataFrame,
     return out.filter(F.col("weighted").isNotNull()).select(
         "year", *STATION_KEY, "weighted", "unweighted",
         (F.col("weighted") - F.col("unweighted")).alias("difference"))
+
+
+def summary_confidence(station_days: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """How much each typical daily count can be trusted: the qualifying days behind it, the
+    sample-weighted mean and standard deviation of their daily counts, the effective number
+    of days (sum of weights squared over sum of squared weights) and the standard error of
+    the weighted mean. All moments come from one aggregation; nothing is collected per key.
+    """
+    expected = profile.expected("day")
+    ok = ((F.col("periods_day") == expected) & F.col("count_day").isNotNull()
+          & (F.col("samples_day") > 0))
+    w = F.when(ok, F.col("samples_day").cast("double"))
+    x = F.col("count_day")
+    out = station_days.filter(tf.in_window("service_date", profile)).groupBy(
+        "year", *STATION_KEY).agg(
+        F.count_if(ok).alias("qualifying_days"),
+        F.sum(w).alias("sw"), F.sum(w * x).alias("swx"), F.sum(w * x * x).alias("swxx"),
+        F.sum(w * w).alias("sww"))
+    mean = F.col("swx") / F.col("sw")
+    var = F.greatest(F.col("swxx") / F.col("sw") - mean * mean, F.lit(0.0))
+    n_eff = F.col("sw") * F.col("sw") / F.col("sww")
+    return out.filter(F.col("qualifying_days") > 0).select(
+        "year", *STATION_KEY, "qualifying_days",
+        mean.alias("weighted_mean"),
+        F.sqrt(var).alias("weighted_stddev"),
+        n_eff.alias("effective_days"),
+        F.when(n_eff > 1, F.sqrt(var / (n_eff - 1))).alias("standard_error"))

@@ -168,6 +168,11 @@ def summary_vs_unweighted(spark: SparkSession, tables_dir: str,
     return summary.summary_vs_unweighted(_station_days(spark, tables_dir, profile), profile)
 
 
+def summary_confidence(spark: SparkSession, tables_dir: str,
+                       profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return summary.summary_confidence(_station_days(spark, tables_dir, profile), profile)
+
+
 def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station summary without storing it: the lazy plan of the flagship query."""
     return summary.station_summary(_station_days(spark, tables_dir, DEFAULT_PROFILE))
@@ -230,13 +235,15 @@ def anomalous_station_days(spark: SparkSession, tables_dir: str,
 
 def holiday_vs_typical(spark: SparkSession, tables_dir: str,
                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Complete holiday weekdays against the typical weekday count. One rollup over every
+    service date serves both sides: holidays are kept by a semi join, the typical days by
+    the usual anti join, both against the bounded window holiday list."""
     readings, calendar = _inputs(spark, tables_dir)
     all_days = pipeline.station_days(readings, calendar, profile, weekdays_only=False,
                                      exclude_holiday_dates=False)
-    holiday_days = cal.weekend_or_holiday(
-        all_days.filter(tf.is_weekday("service_date", profile)), calendar, profile,
-        holidays=True)
-    typical = _summary_from(pipeline.station_days(readings, calendar, profile), profile)
+    weekdays = all_days.filter(tf.is_weekday("service_date", profile))
+    holiday_days = cal.weekend_or_holiday(weekdays, calendar, profile, holidays=True)
+    typical = _summary_from(cal.weekend_or_holiday(weekdays, calendar, profile), profile)
     names = calendar.select(hol.parse_iso_date("holiday_date").alias("service_date"),
                             "holiday_name").groupBy("service_date").agg(
         F.array_sort(F.collect_set("holiday_name")).alias("holiday_names"))

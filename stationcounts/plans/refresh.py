@@ -15,7 +15,12 @@ from stationcounts.operators.summary import station_summary
 from stationcounts.plans import pipeline
 from stationcounts.profile import DEFAULT_PROFILE, Profile
 from stationcounts.sources.holidays import holiday_table
-from stationcounts.sources.tables import materialize, table_comment, table_properties
+from stationcounts.sources.tables import (
+    materialize,
+    set_properties,
+    table_comment,
+    table_properties,
+)
 from stationcounts.streaming.ingest import IngestLayout, path_exists, ingest
 
 READINGS_COMMENT = "Five-minute detector readings, appended once per delivered file"
@@ -70,11 +75,22 @@ def refresh_all(spark: SparkSession, feed_root: str, calendar: DataFrame, wareho
                                  all_folders=True)
     days = materialize(spark, days, wh.path("station_days"), wh.name("station_days"),
                        STATION_DAYS_COMMENT, {"quality": "silver"})
+    record_expectations(spark, wh.name("station_days"), obs)
     summary = station_summary(days, profile)
     return materialize(spark, summary, wh.path("station_summary"), wh.name("station_summary"),
                        SUMMARY_COMMENT, {"quality": "gold"})
 
 
+def record_expectations(spark: SparkSession, table: str, obs: Observation) -> dict[str, int]:
+    """Store the per-rule failure counts observed while the table was written as table
+    properties ``expectation.<rule>.failed`` (and the candidate row count)."""
+    metrics = {k: int(v) for k, v in obs.get.items()}
+    set_properties(spark, table, {f"expectation.{k}.failed" if k != "input_rows" else
+                                  "expectation.candidate_rows": str(v)
+                                  for k, v in metrics.items()})
+    return metrics
+
+
 def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFrame,
                          warehouse: str, profile: Profile = DEFAULT_PROFILE,
                          prefix: str = "") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcounts.profile import DEFAULT_PROFILE, Profile
-from stationcounts.schemas import HOLIDAYS_SCHEMA
+from stationcounts.schemas import HOLIDAY_SOURCE_SCHEMA, HOLIDAYS_SCHEMA
 
 
 def parse_iso_date(c: str = "holiday_date"):
@@ -17,6 +17,11 @@ def parse_iso_date(c: str = "holiday_date"):
     return F.when(shaped, parsed)
 
 
+def calendar_from_rows(spark, rows) -> DataFrame:
+    """A calendar from literal (ISO date, name, type) rows, e.g. a hand-kept list of dates."""
+    return spark.createDataFrame(list(rows), HOLIDAY_SOURCE_SCHEMA)
+
+
 def holiday_table(calendar: DataFrame) -> DataFrame:
     """Typed holiday rows, one per calendar row (repeats kept).
 

@@ -97,7 +97,7 @@ def hourly_district_query(stream: DataFrame, allowed_lateness_hours: int = 48) -
     does not depend on how files are grouped into micro-batches.
     """
     valid = stream.filter(is_valid())
-    start = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
+    start = tf.truncate_to("timestamp", 60)
     deadline = (start + F.make_dt_interval(F.lit(0), F.lit(1 + allowed_lateness_hours)))
     rows = valid.select("district", start.alias("window_start"), "total_flow", "samples",
                         (F.col("landed_at") > deadline).alias("late"))

@@ -97,3 +97,21 @@ def test_forecast_is_mean_of_last_days_and_next_eligible_weekday(spark):
     assert f.forecast_count_day == 288 * 3.0 and f.history_days == 5
     assert f.last_service_date == dt.date(2025, 10, 10)
     assert f.forecast_date == dt.date(2025, 10, 15)
+
+
+def test_summary_confidence_matches_brute_force(spark):
+    from stationcounts.operators.summary import summary_confidence
+    rows = (full_day(WED, flow=10.0, samples=10) + full_day(dt.date(2025, 9, 4), flow=20.0, samples=30)
+            + full_day(dt.date(2025, 9, 5), flow=30.0, samples=20))
+    days = pipeline.station_days(frame(spark, rows), calendar_frame(spark))
+    (c,) = summary_confidence(days).collect()
+    xs = [2880.0, 5760.0, 8640.0]
+    ws = [2880.0, 8640.0, 5760.0]
+    sw = sum(ws)
+    mean = sum(w * x for w, x in zip(ws, xs)) / sw
+    var = sum(w * (x - mean) ** 2 for w, x in zip(ws, xs)) / sw
+    n_eff = sw * sw / sum(w * w for w in ws)
+    assert c.qualifying_days == 3
+    assert math.isclose(c.weighted_mean, mean) and math.isclose(c.weighted_stddev, math.sqrt(var))
+    assert math.isclose(c.effective_days, n_eff)
+    assert math.isclose(c.standard_error, math.sqrt(var / (n_eff - 1)))

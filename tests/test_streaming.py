@@ -129,3 +129,7 @@ def test_refresh_all_publishes_four_tables(spark, layout):
     assert pub["readings"].rows == 288 and pub["holidays"].rows == 6
     assert pub["station_days"].quality == "silver" and pub["station_summary"].quality == "gold"
     assert pub["readings"].quality is None and all(r.comment for r in pub.values())
+    from stationcounts.sources.tables import table_properties
+    props = table_properties(spark, "t1_station_days")
+    assert props["expectation.candidate_rows"] == "1"
+    assert props["expectation.complete_day.failed"] == "0"
