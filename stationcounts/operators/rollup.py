@@ -93,8 +93,12 @@ def candidate_station_days(eligible: DataFrame, profile: Profile = DEFAULT_PROFI
     ``eligible`` holds the ten rollup columns (service date and period are re-derived from
     the timestamp after level 1, which keeps the first shuffle narrow).
     """
-    level1 = per_timestamp(eligible.select(
-        *STATION_KEY, "timestamp", "total_flow", "samples", "percent_observed"))
+    return days_from_timestamps(per_timestamp(eligible.select(
+        *STATION_KEY, "timestamp", "total_flow", "samples", "percent_observed")), profile)
+
+
+def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Level 2: station-day rows from per-timestamp rows (as made by ``per_timestamp``)."""
     level1 = level1.withColumns({
         "service_date": tf.service_date("timestamp", profile),
         "period": tf.time_period(None, profile),

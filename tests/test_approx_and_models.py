@@ -115,3 +115,9 @@ def test_summary_confidence_matches_brute_force(spark):
     assert math.isclose(c.weighted_mean, mean) and math.isclose(c.weighted_stddev, math.sqrt(var))
     assert math.isclose(c.effective_days, n_eff)
     assert math.isclose(c.standard_error, math.sqrt(var / (n_eff - 1)))
+
+
+def test_clusters_with_fewer_rows_than_clusters(spark, sf001):
+    out = jobs.station_profile_clusters(spark, sf001, k=50).collect()
+    assert out and len({r.cluster for r in out}) <= len(out)
+    assert all(r.distance >= 0 for r in out)
