@@ -20,6 +20,7 @@ from stationcounts.operators import (
     cleaning,
     metadata,
     modeling,
+    performance,
     rollup,
     summary,
 )
@@ -173,6 +174,18 @@ def summary_confidence(spark: SparkSession, tables_dir: str,
     return summary.summary_confidence(_station_days(spark, tables_dir, profile), profile)
 
 
+def vmt_daily(spark: SparkSession, tables_dir: str,
+              profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return performance.vmt_daily(_station_days(spark, tables_dir, profile))
+
+
+def delay_daily(spark: SparkSession, tables_dir: str,
+                profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    readings, calendar = _inputs(spark, tables_dir)
+    days = pipeline.station_days(readings, calendar, profile)
+    return performance.delay_daily(_eligible_full(readings, calendar, profile), days)
+
+
 def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station summary without storing it: the lazy plan of the flagship query."""
     return summary.station_summary(_station_days(spark, tables_dir, DEFAULT_PROFILE))

@@ -170,3 +170,22 @@ def test_nan_flow_passes_validity_and_fails_the_cast_under_ansi(spark):
     assert d.count_day != d.count_day
     with pytest.raises(Exception):
         summary_of(spark, rows)
+
+
+def test_vehicle_miles_and_delay(spark):
+    from stationcounts.operators.performance import delay_daily, vmt_daily
+    from stationcounts.operators.calendar import eligible_readings
+    from stationcounts.operators.cleaning import valid_full_readings
+    from stationcounts.schemas import READING_COLUMNS
+    rows = full_day(WED, flow=10.0, length=2.0, speed=30.0)
+    rows += full_day(WED, flow=10.0, length=None, speed=30.0, station=2, lane_type="OR")
+    readings = frame(spark, rows)
+    days = pipeline.station_days(readings, calendar_frame(spark))
+    (v,) = vmt_daily(days).collect()
+    assert (v.stations, v.vehicle_miles, v.miles_covered) == (1, 2880.0 * 2.0, 2.0)
+    full = eligible_readings(valid_full_readings(readings), calendar_frame(spark),
+                             columns=READING_COLUMNS)
+    (d,) = delay_daily(full, days).collect()
+    # Each reading: 10 vehicles x 2 miles x (1/30 - 1/60) h = 1/3 vehicle-hour; 288 readings.
+    assert abs(d.vehicle_hours_delay - 96.0) < 1e-9
+    assert (d.slow_readings, d.speed_readings) == (288, 288)
