@@ -73,12 +73,12 @@ def eligible_readings(
     return df.select(*columns, "service_date", "time_period")
 
 
-def weekend_or_holiday(df: DataFrame, calendar: DataFrame, profile: Profile = DEFAULT_PROFILE,
-                       holidays: bool = False) -> DataFrame:
-    """Rows whose service date is (not) a weekday and (not) a holiday, as asked."""
-    dates = window_holiday_dates(calendar, profile).withColumnRenamed("holiday_date", "service_date")
-    how = "left_semi" if holidays else "left_anti"
-    return df.join(F.broadcast(dates), on="service_date", how=how)
+def only_holidays(df: DataFrame, calendar: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                  date_col: str = "service_date") -> DataFrame:
+    """Left semi join: rows whose service date is a holiday of the window (same bounded
+    broadcast side as ``exclude_holidays``)."""
+    dates = window_holiday_dates(calendar, profile).withColumnRenamed("holiday_date", date_col)
+    return df.join(F.broadcast(dates), on=date_col, how="left_semi")
 
 
 def calendar_drop_report(valid: DataFrame, calendar: DataFrame,

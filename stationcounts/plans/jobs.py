@@ -255,8 +255,8 @@ def holiday_vs_typical(spark: SparkSession, tables_dir: str,
     all_days = pipeline.station_days(readings, calendar, profile, weekdays_only=False,
                                      exclude_holiday_dates=False)
     weekdays = all_days.filter(tf.is_weekday("service_date", profile))
-    holiday_days = cal.weekend_or_holiday(weekdays, calendar, profile, holidays=True)
-    typical = _summary_from(cal.weekend_or_holiday(weekdays, calendar, profile), profile)
+    holiday_days = cal.only_holidays(weekdays, calendar, profile)
+    typical = _summary_from(cal.exclude_holidays(weekdays, calendar, profile), profile)
     names = calendar.select(hol.parse_iso_date("holiday_date").alias("service_date"),
                             "holiday_name").groupBy("service_date").agg(
         F.array_sort(F.collect_set("holiday_name")).alias("holiday_names"))

@@ -108,10 +108,23 @@ def run_flows(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFA
                 .option("checkpointLocation", layout.checkpoint(folder, "file_log"))
                 .trigger(availableNow=True)
                 .start())
+    await_all(queries)
+
+
+def await_all(queries) -> None:
+    """Wait for every query to finish before reporting the first failure, so that no
+    query is left running when another one fails."""
+    errors = []
     for q in queries:
-        q.awaitTermination()
+        try:
+            q.awaitTermination()
+        except Exception as exc:
+            errors.append(exc)
+            continue
         if q.exception() is not None:
-            raise q.exception()
+            errors.append(q.exception())
+    if errors:
+        raise errors[0]
 
 
 def read_ingested(spark: SparkSession, layout: IngestLayout,

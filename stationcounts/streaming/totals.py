@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stationcounts.functions import time as tf
 from stationcounts.functions.validity import is_valid
 from stationcounts.profile import DEFAULT_PROFILE, Profile
-from stationcounts.streaming.ingest import IngestLayout, reading_stream
+from stationcounts.streaming.ingest import IngestLayout, await_all, reading_stream
 
 
 def folders_glob(layout: IngestLayout, profile: Profile) -> str:
@@ -49,9 +49,7 @@ def run_update_query(agg: DataFrame, out_path: str, checkpoint: str) -> None:
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True)
          .start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    await_all([q])
 
 
 def current_rows(spark: SparkSession, out_path: str, keys: list[str],

@@ -189,3 +189,14 @@ def test_vehicle_miles_and_delay(spark):
     # Each reading: 10 vehicles x 2 miles x (1/30 - 1/60) h = 1/3 vehicle-hour; 288 readings.
     assert abs(d.vehicle_hours_delay - 96.0) < 1e-9
     assert (d.slow_readings, d.speed_readings) == (288, 288)
+
+
+def test_guard_decides_per_average_and_gives_null_without_error(spark):
+    from stationcounts.operators.summary import station_summary
+    rows = full_day(WED)
+    rows.pop(100)  # one MD reading (09:00 + 140 min) missing: the day and MD fail their guard
+    cands = pipeline.candidates(frame(spark, rows), calendar_frame(spark))
+    (s,) = station_summary(cands).collect()
+    assert s.count_day is None and s.count_md is None
+    assert (s.count_ea, s.count_am, s.count_pm, s.count_ev) == (360, 360, 420, 960)
+    assert s.number_of_weekdays == 1
