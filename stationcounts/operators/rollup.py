@@ -97,17 +97,24 @@ def candidate_station_days(eligible: DataFrame, profile: Profile = DEFAULT_PROFI
         *STATION_KEY, "timestamp", "total_flow", "samples", "percent_observed")), profile)
 
 
-def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Level 2: station-day rows from per-timestamp rows (as made by ``per_timestamp``)."""
+def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                         extra: tuple[str, ...] = ()) -> DataFrame:
+    """Level 2: station-day rows from per-timestamp rows (as made by ``per_timestamp``).
+
+    ``extra`` names additional per-day aggregates to keep after the published columns:
+    ``off_grid`` counts timestamps off the reading grid.
+    """
     level1 = level1.withColumns({
         "service_date": tf.service_date("timestamp", profile),
         "period": tf.time_period(None, profile),
     })
     aggs = (daily_totals() + period_flow(profile) + period_samples(profile) + daily_coverage()
             + period_coverage(profile) + observation_quality() + reading_span())
+    if "off_grid" in extra:
+        aggs.append(F.count_if(~tf.on_grid("timestamp", profile)).alias("off_grid"))
     days = level1.groupBy("service_date", *STATION_KEY).agg(*aggs)
     days = days.withColumns(tf.calendar_fields("service_date"))
-    return days.select(*station_day_columns(profile))
+    return days.select(*station_day_columns(profile), *extra)
 
 
 def completeness_rules(profile: Profile = DEFAULT_PROFILE) -> list[tuple[str, str]]:
