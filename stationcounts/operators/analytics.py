@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcounts.functions import time as tf
+from stationcounts.operators.rollup import complete_days, days_from_timestamps, per_timestamp
 from stationcounts.profile import DEFAULT_PROFILE, STATION_KEY, Profile
 
 
@@ -165,21 +166,21 @@ def holiday_vs_typical(holiday_days: DataFrame, summary: DataFrame,
         "service_date", *STATION_KEY, "count_day", "typical", "ratio", "holiday_names")
 
 
-def hourly_weekday_profile(eligible: DataFrame, days: DataFrame) -> DataFrame:
+def hourly_weekday_profile(eligible: DataFrame,
+                           profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Sample-weighted typical flow per station key and clock hour over complete days.
 
-    Readings are first totalled per day and hour, so the join with the complete days works
-    on aggregated rows; AQE picks broadcast or shuffle from their measured size.
+    The station-day pass carries each hour's flow and samples as a fixed-width pivot, so the
+    completeness test and the hourly sums come from one scan and one rollup, with no join
+    back to the readings; the complete days are then unpivoted to one row per hour.
     """
-    hourly = eligible.groupBy("service_date", *STATION_KEY,
-                              F.hour("timestamp").alias("hour")).agg(
-        F.sum("total_flow").alias("hour_flow"),
-        F.sum("samples").alias("hour_samples"))
-    keys = ["service_date", *STATION_KEY]
-    complete = hourly.alias("h").join(days.select(*keys).alias("k"),
-                                      null_safe_on("h", "k", keys), "left_semi")
+    level1 = per_timestamp(eligible.select(
+        *STATION_KEY, "timestamp", "total_flow", "samples", "percent_observed"))
+    days = complete_days(days_from_timestamps(level1, profile, ("hourly",)), profile)
+    parts = ", ".join(f"{h}, hour_flow_{h}, hour_samples_{h}" for h in range(24))
+    hourly = days.selectExpr(*STATION_KEY, f"stack(24, {parts}) AS (hour, hour_flow, hour_samples)")
     weight = F.col("hour_samples").cast("double")
-    return complete.groupBy(*STATION_KEY, "hour").agg(
+    return hourly.filter(F.col("hour_samples") > 0).groupBy(*STATION_KEY, "hour").agg(
         F.try_divide(F.sum(F.col("hour_flow") * weight), F.sum(weight)).alias("avg_flow"),
         F.count(F.lit(1)).alias("days"),
     ).select(*STATION_KEY, F.col("hour").cast("int"), "avg_flow", "days")

@@ -102,7 +102,8 @@ def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE,
     """Level 2: station-day rows from per-timestamp rows (as made by ``per_timestamp``).
 
     ``extra`` names additional per-day aggregates to keep after the published columns:
-    ``off_grid`` counts timestamps off the reading grid.
+    ``off_grid`` counts timestamps off the reading grid; ``hourly`` adds the flow and samples
+    of each clock hour (``hour_flow_0`` ... ``hour_samples_23``, a fixed-width pivot).
     """
     level1 = level1.withColumns({
         "service_date": tf.service_date("timestamp", profile),
@@ -110,11 +111,28 @@ def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE,
     })
     aggs = (daily_totals() + period_flow(profile) + period_samples(profile) + daily_coverage()
             + period_coverage(profile) + observation_quality() + reading_span())
+    kept = list(extra)
     if "off_grid" in extra:
         aggs.append(F.count_if(~tf.on_grid("timestamp", profile)).alias("off_grid"))
+    if "hourly" in extra:
+        kept.remove("hourly")
+        aggs += hourly_sums()
+        kept += [f"hour_{m}_{h}" for h in range(24) for m in ("flow", "samples")]
     days = level1.groupBy("service_date", *STATION_KEY).agg(*aggs)
     days = days.withColumns(tf.calendar_fields("service_date"))
-    return days.select(*station_day_columns(profile), *extra)
+    return days.select(*station_day_columns(profile), *kept)
+
+
+def hourly_sums() -> list[Column]:
+    """Flow and samples of each clock hour of the timestamp (0 when the hour is empty)."""
+    hour = F.hour("timestamp")
+    out = []
+    for h in range(24):
+        out.append(F.sum(F.when(hour == h, F.col("flow")).otherwise(F.lit(0.0)))
+                   .alias(f"hour_flow_{h}"))
+        out.append(F.sum(F.when(hour == h, F.col("samples")).otherwise(F.lit(0)))
+                   .alias(f"hour_samples_{h}"))
+    return out
 
 
 def completeness_rules(profile: Profile = DEFAULT_PROFILE) -> list[tuple[str, str]]:

@@ -270,10 +270,8 @@ def _eligible_full(readings, calendar, profile):
 
 def hourly_weekday_profile(spark: SparkSession, tables_dir: str,
                            profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    readings, calendar = _inputs(spark, tables_dir)
-    elig = pipeline.eligible(readings, calendar, profile)
-    days = pipeline.station_days(readings, calendar, profile)
-    return analytics.hourly_weekday_profile(elig, days)
+    return analytics.hourly_weekday_profile(
+        pipeline.eligible(*_inputs(spark, tables_dir), profile), profile)
 
 
 def peak_hour(spark: SparkSession, tables_dir: str,
