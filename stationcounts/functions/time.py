@@ -171,7 +171,3 @@ def week_start(date: str | Column) -> Column:
     """Monday of the ISO week of a date."""
     d = _col(date)
     return F.date_sub(d, F.weekday(d))
-
-
-def date_literal(d: dt.date) -> Column:
-    return F.lit(d).cast("date")

@@ -37,13 +37,6 @@ from stationcounts.sources.readings import (
 )
 from stationcounts.sources.tables import materialize
 
-STATION_DAYS_COMMENT = (
-    "Complete non-holiday weekday counts by station and 03:00-to-03:00 service date")
-SUMMARY_COMMENT = "Typical non-holiday weekday count per station, sample-weighted"
-HOLIDAYS_COMMENT = "Dates excluded from weekday analysis"
-READINGS_COMMENT = "Five-minute detector readings, appended as files arrive"
-
-
 def _inputs(spark: SparkSession, tables_dir: str):
     return read_readings(spark, tables_dir), read_calendar(spark, tables_dir)
 

@@ -79,6 +79,3 @@ def window_holiday_dates(calendar: DataFrame, profile: Profile = DEFAULT_PROFILE
         (d >= F.lit(profile.first_date)) & (d <= F.lit(profile.last_date))
     )
 
-
-def window_day_count(profile: Profile = DEFAULT_PROFILE) -> int:
-    return (profile.last_date - profile.first_date).days + 1

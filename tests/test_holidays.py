@@ -37,3 +37,12 @@ def test_declared_schema(spark):
     t = holiday_table(calendar_frame(spark))
     assert [f.name for f in t.schema.fields] == ["holiday_date", "holiday_name", "holiday_type"]
     assert dict(t.dtypes)["holiday_date"] == "date"
+
+
+def test_calendar_from_literal_rows(spark):
+    from stationcounts.sources.holidays import calendar_from_rows
+    cal = calendar_from_rows(spark, [("2025-09-01", "Labor Day", "Actual"),
+                                     ("2025-09-01", "Labor Day", "Observed")])
+    table = holiday_table(cal).collect()
+    assert len(table) == 2 and table[0].holiday_date == dt.date(2025, 9, 1)
+    assert holiday_dates(cal).count() == 1
