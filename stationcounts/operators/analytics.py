@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcounts.functions import time as tf
-from stationcounts.operators.rollup import complete_days, days_from_timestamps, per_timestamp
+from stationcounts.operators.rollup import (
+    Measure,
+    complete_days,
+    days_from_timestamps,
+    per_timestamp,
+)
 from stationcounts.profile import DEFAULT_PROFILE, STATION_KEY, Profile
 
 
@@ -200,22 +205,30 @@ def peak_hour(profile_rows: DataFrame) -> DataFrame:
                       .alias("peak_share"))
 
 
-def speed_occupancy_daily(eligible_full: DataFrame, days: DataFrame) -> DataFrame:
-    """Daily speed and occupancy per complete station-day (aggregate, then join)."""
+def speed_occupancy_daily(eligible_full: DataFrame,
+                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Daily speed and occupancy per complete station-day.
+
+    The speed and occupancy sums ride along in the two rollup levels, so completeness and
+    the measures come from one scan with no join back to the readings.
+    """
     both = (F.col("avg_speed").isNotNull() & F.col("total_flow").isNotNull()
             & (F.col("total_flow") > 0))
-    agg = eligible_full.groupBy("service_date", *STATION_KEY).agg(
-        F.avg("avg_speed").alias("mean_speed"),
-        F.avg("avg_occupancy").alias("mean_occupancy"),
-        F.sum(F.when(both, F.col("avg_speed") * F.col("total_flow"))).alias("sw"),
-        F.sum(F.when(both, F.col("total_flow"))).alias("w"),
-        F.max("avg_occupancy").alias("peak_occupancy"),
+    measures = (
+        Measure("speed_sum", F.sum("avg_speed")),
+        Measure("speed_n", F.count("avg_speed")),
+        Measure("occ_sum", F.sum("avg_occupancy")),
+        Measure("occ_n", F.count("avg_occupancy")),
+        Measure("sw", F.sum(F.when(both, F.col("avg_speed") * F.col("total_flow")))),
+        Measure("w", F.sum(F.when(both, F.col("total_flow")))),
+        Measure("peak_occupancy", F.max("avg_occupancy"), "max"),
     )
-    keys = ["service_date", *STATION_KEY]
-    joined = agg.alias("a").join(days.select(*keys).alias("k"),
-                                 null_safe_on("a", "k", keys), "left_semi")
-    return joined.select(
-        *keys, "mean_speed", "mean_occupancy",
+    level1 = per_timestamp(eligible_full, measures)
+    days = complete_days(days_from_timestamps(level1, profile, measures=measures), profile)
+    return days.select(
+        "service_date", *STATION_KEY,
+        F.try_divide(F.col("speed_sum"), F.col("speed_n")).alias("mean_speed"),
+        F.try_divide(F.col("occ_sum"), F.col("occ_n")).alias("mean_occupancy"),
         F.try_divide(F.col("sw"), F.nullif(F.col("w"), F.lit(0.0))).alias("flow_weighted_speed"),
         "peak_occupancy")
 

@@ -12,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcounts.operators.analytics import null_safe_on
-from stationcounts.profile import STATION_KEY
+from stationcounts.operators.rollup import (
+    Measure,
+    complete_days,
+    days_from_timestamps,
+    per_timestamp,
+)
+from stationcounts.profile import DEFAULT_PROFILE, STATION_KEY, Profile
 
 DAY_KEY = ["service_date", *STATION_KEY]
 
@@ -31,22 +36,25 @@ def vmt_daily(days: DataFrame) -> DataFrame:
         F.sum("station_length").alias("miles_covered"))
 
 
-def delay_daily(eligible_full: DataFrame, days: DataFrame,
+def delay_daily(eligible_full: DataFrame, profile: Profile = DEFAULT_PROFILE,
                 reference_mph: float = REFERENCE_SPEED_MPH) -> DataFrame:
     """Vehicle-hours of delay per complete station-day with a segment length.
 
     A reading adds ``total_flow * station_length * (1/avg_speed - 1/reference)`` when its
-    speed is known, positive and below the reference. Readings are aggregated per
-    station-day first and then joined with the complete days (null-safe on the key).
+    speed is known, positive and below the reference. The sums ride along in the two rollup
+    levels, so completeness and delay come from one scan with no join.
     """
     speed = F.col("avg_speed")
     slow = speed.isNotNull() & (speed > 0) & (speed < reference_mph) & (F.col("total_flow") > 0)
     delay = F.col("total_flow") * F.col("station_length") * (
         F.lit(1.0) / speed - F.lit(1.0 / reference_mph))
-    agg = eligible_full.filter(F.col("station_length").isNotNull()).groupBy(*DAY_KEY).agg(
-        F.coalesce(F.sum(F.when(slow, delay)), F.lit(0.0)).alias("vehicle_hours_delay"),
-        F.count_if(slow).alias("slow_readings"),
-        F.count_if(speed.isNotNull()).alias("speed_readings"))
-    keys = days.select(*DAY_KEY)
-    out = agg.alias("a").join(keys.alias("k"), null_safe_on("a", "k", DAY_KEY), "left_semi")
-    return out.select(*DAY_KEY, "vehicle_hours_delay", "slow_readings", "speed_readings")
+    measures = (
+        Measure("delay", F.sum(F.when(slow, delay))),
+        Measure("slow_readings", F.count_if(slow)),
+        Measure("speed_readings", F.count_if(speed.isNotNull())),
+    )
+    level1 = per_timestamp(eligible_full, measures)
+    days = complete_days(days_from_timestamps(level1, profile, measures=measures), profile)
+    return days.filter(F.col("station_length").isNotNull()).select(
+        *DAY_KEY, F.coalesce(F.col("delay"), F.lit(0.0)).alias("vehicle_hours_delay"),
+        "slow_readings", "speed_readings")

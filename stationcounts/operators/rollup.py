@@ -16,6 +16,8 @@ spread over all tasks instead of landing in one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -34,7 +36,24 @@ def station_day_columns(profile: Profile = DEFAULT_PROFILE) -> list[str]:
     return cols
 
 
-def per_timestamp(readings: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Measure:
+    """An extra per-day measure carried through both rollup levels.
+
+    ``row`` aggregates readings into a per-timestamp value; ``combine`` ("sum" or "max")
+    folds those values into the day, so the measure must be decomposable that way.
+    """
+
+    name: str
+    row: Column
+    combine: str = "sum"
+
+    def day(self) -> Column:
+        fold = F.max if self.combine == "max" else F.sum
+        return fold(self.name).alias(self.name)
+
+
+def per_timestamp(readings: DataFrame, measures: tuple[Measure, ...] = ()) -> DataFrame:
     """Level 1: one row per station key and timestamp with additive partial measures."""
     return readings.groupBy(*STATION_KEY, "timestamp").agg(
         F.sum("total_flow").alias("flow"),
@@ -42,6 +61,7 @@ def per_timestamp(readings: DataFrame) -> DataFrame:
         F.sum("percent_observed").alias("pct_sum"),
         F.count("percent_observed").alias("pct_n"),
         F.min("percent_observed").alias("pct_min"),
+        *[m.row.alias(m.name) for m in measures],
     )
 
 
@@ -98,12 +118,14 @@ def candidate_station_days(eligible: DataFrame, profile: Profile = DEFAULT_PROFI
 
 
 def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE,
-                         extra: tuple[str, ...] = ()) -> DataFrame:
+                         extra: tuple[str, ...] = (),
+                         measures: tuple[Measure, ...] = ()) -> DataFrame:
     """Level 2: station-day rows from per-timestamp rows (as made by ``per_timestamp``).
 
     ``extra`` names additional per-day aggregates to keep after the published columns:
     ``off_grid`` counts timestamps off the reading grid; ``hourly`` adds the flow and samples
     of each clock hour (``hour_flow_0`` ... ``hour_samples_23``, a fixed-width pivot).
+    ``measures`` (also given to ``per_timestamp``) are folded into the day and kept last.
     """
     level1 = level1.withColumns({
         "service_date": tf.service_date("timestamp", profile),
@@ -118,6 +140,8 @@ def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE,
         kept.remove("hourly")
         aggs += hourly_sums()
         kept += [f"hour_{m}_{h}" for h in range(24) for m in ("flow", "samples")]
+    aggs += [m.day() for m in measures]
+    kept += [m.name for m in measures]
     days = level1.groupBy("service_date", *STATION_KEY).agg(*aggs)
     days = days.withColumns(tf.calendar_fields("service_date"))
     return days.select(*station_day_columns(profile), *kept)

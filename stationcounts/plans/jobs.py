@@ -175,8 +175,7 @@ def vmt_daily(spark: SparkSession, tables_dir: str,
 def delay_daily(spark: SparkSession, tables_dir: str,
                 profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     readings, calendar = _inputs(spark, tables_dir)
-    days = pipeline.station_days(readings, calendar, profile)
-    return performance.delay_daily(_eligible_full(readings, calendar, profile), days)
+    return performance.delay_daily(_eligible_full(readings, calendar, profile), profile)
 
 
 def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,8 +274,7 @@ def peak_hour(spark: SparkSession, tables_dir: str,
 def speed_occupancy_daily(spark: SparkSession, tables_dir: str,
                           profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     readings, calendar = _inputs(spark, tables_dir)
-    days = pipeline.station_days(readings, calendar, profile)
-    return analytics.speed_occupancy_daily(_eligible_full(readings, calendar, profile), days)
+    return analytics.speed_occupancy_daily(_eligible_full(readings, calendar, profile), profile)
 
 
 def lane_daily_flows(spark: SparkSession, tables_dir: str,

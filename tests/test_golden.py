@@ -185,7 +185,7 @@ def test_vehicle_miles_and_delay(spark):
     assert (v.stations, v.vehicle_miles, v.miles_covered) == (1, 2880.0 * 2.0, 2.0)
     full = eligible_readings(valid_full_readings(readings), calendar_frame(spark),
                              columns=READING_COLUMNS)
-    (d,) = delay_daily(full, days).collect()
+    (d,) = delay_daily(full).collect()
     # Each reading: 10 vehicles x 2 miles x (1/30 - 1/60) h = 1/3 vehicle-hour; 288 readings.
     assert abs(d.vehicle_hours_delay - 96.0) < 1e-9
     assert (d.slow_readings, d.speed_readings) == (288, 288)
