@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from stationcounts.functions import time as tf
 from stationcounts.operators.analytics import null_safe_on
-from stationcounts.operators.rollup import station_day_columns
+from stationcounts.operators.rollup import (
+    Measure,
+    complete_days,
+    days_from_timestamps,
+    per_timestamp,
+    station_day_columns,
+)
 from stationcounts.operators.summary import station_summary
 from stationcounts.profile import DEFAULT_PROFILE, STATION_KEY, Profile
 
@@ -57,23 +63,24 @@ def summary_merge(spark: SparkSession, stored_path: str, changes: DataFrame,
     return spark.read.schema(merged.schema).parquet(stored_path)
 
 
-def day_completion_times(eligible_full: DataFrame, days: DataFrame,
+def day_completion_times(eligible_full: DataFrame,
                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """When each complete station-day first became complete, and how late that was.
 
     Coverage only grows as files land and a complete day holds exactly its final set of
     timestamps, so the day became complete when the last of its timestamps first arrived:
-    the maximum over timestamps of their earliest landing time.
+    the maximum over timestamps of their earliest landing time. That measure rides along in
+    the station-day rollup (min per timestamp, then max per day); only the count of
+    distinct files needs its own aggregation, joined on the day key.
     """
-    first_seen = eligible_full.groupBy(*DAY_KEY, "timestamp").agg(
-        F.min("landed_at").alias("first_landed"))
-    completed = first_seen.groupBy(*DAY_KEY).agg(F.max("first_landed").alias("completed_at"))
+    first_landed = Measure("completed_at", F.min("landed_at"), "max")
+    level1 = per_timestamp(eligible_full, (first_landed,))
+    days = complete_days(days_from_timestamps(level1, profile, measures=(first_landed,)),
+                         profile).select(*DAY_KEY, "completed_at")
     files = eligible_full.select(*DAY_KEY, "source_file").distinct().groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("files"))
-    keys = days.select(*DAY_KEY)
-    out = keys.alias("k").join(completed.alias("c"), null_safe_on("k", "c", DAY_KEY)).join(
-        files.alias("f"), null_safe_on("k", "f", DAY_KEY))
-    completed_at = F.col("c.completed_at")
+    out = days.alias("k").join(files.alias("f"), null_safe_on("k", "f", DAY_KEY))
+    completed_at = F.col("k.completed_at")
     return out.select(
         *[F.col(f"k.{c}").alias(c) for c in DAY_KEY],
         completed_at.alias("completed_at"),

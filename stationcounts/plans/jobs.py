@@ -431,9 +431,7 @@ def summary_merge(spark: SparkSession, tables_dir: str, profile: Profile = DEFAU
 def day_completion_times(spark: SparkSession, tables_dir: str,
                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     readings, calendar = _inputs(spark, tables_dir)
-    days = pipeline.station_days(readings, calendar, profile)
-    return changes.day_completion_times(_eligible_full(readings, calendar, profile), days,
-                                        profile)
+    return changes.day_completion_times(_eligible_full(readings, calendar, profile), profile)
 
 
 def partitioned_station_days(spark: SparkSession, tables_dir: str,
