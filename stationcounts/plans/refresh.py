@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from stationcounts.functions import time as tf
 
 from stationcounts.operators.summary import station_summary
 from stationcounts.plans import pipeline
@@ -21,7 +26,14 @@ from stationcounts.sources.tables import (
     table_comment,
     table_properties,
 )
-from stationcounts.streaming.ingest import IngestLayout, path_exists, ingest
+from stationcounts.streaming.ingest import (
+    IngestLayout,
+    ingest,
+    path_exists,
+    read_file_log,
+    read_ingested,
+    run_flows,
+)
 
 READINGS_COMMENT = "Five-minute detector readings, appended once per delivered file"
 HOLIDAYS_COMMENT = "Dates excluded from weekday analysis, typed from the calendar"
@@ -93,13 +105,82 @@ def record_expectations(spark: SparkSession, table: str, obs: Observation) -> di
 
 def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFrame,
                          warehouse: str, profile: Profile = DEFAULT_PROFILE,
-                         prefix: str = "") -> DataFrame:
-    """Append newly arrived files and recompute station-days in full (overwrite)."""
+                         prefix: str = "", incremental: bool = True) -> DataFrame:
+    """Append newly arrived files, then bring station-days up to date and overwrite them.
+
+    A new file can only change service dates between its first and its last reading, and
+    the ingest's file log holds those two timestamps per file. So after the first run only
+    the service dates touched by files not seen at the previous refresh are recomputed, from
+    every reading of those dates (a pushed-down timestamp range), and merged with the stored
+    days; the result equals a full recompute. ``incremental=False`` (needed after a change of
+    the holiday calendar or the profile) recomputes everything.
+    """
     wh = Warehouse(warehouse, prefix)
-    readings = ingest(spark, wh.layout(feed_root), profile)
-    days = pipeline.station_days(readings, calendar, profile, all_folders=True)
-    return materialize(spark, days, wh.path("station_days"), wh.name("station_days"),
-                       STATION_DAYS_COMMENT, {"quality": "silver"})
+    layout = wh.layout(feed_root)
+    run_flows(spark, layout, profile, with_file_log=True)
+    readings = read_ingested(spark, layout, profile)
+    log = read_file_log(spark, layout, profile)
+    days_path, seen_path = wh.path("station_days"), wh.path("_refreshed_files")
+    name = wh.name("station_days")
+    props = {"quality": "silver"}
+    if not (incremental and path_exists(spark, days_path) and path_exists(spark, seen_path)):
+        days = pipeline.station_days(readings, calendar, profile, all_folders=True)
+        out = materialize(spark, days, days_path, name, STATION_DAYS_COMMENT, props)
+    else:
+        seen = spark.read.schema("source_file string").parquet(seen_path)
+        touched = touched_service_dates(log.join(seen, "source_file", "left_anti"), profile)
+        fresh = pipeline.station_days(readings.filter(service_days_filter(touched, profile)),
+                                      calendar, profile, all_folders=True)
+        # An early refresh may have stored an empty table: read it with the known schema.
+        stored = spark.read.schema(fresh.schema).parquet(days_path)
+        if not touched:
+            out = stored
+        else:
+            kept = stored.filter(~F.col("service_date").isin(touched))
+            merged = kept.unionByName(fresh.select(*stored.columns)).checkpoint(eager=True)
+            out = materialize(spark, merged, days_path, name, STATION_DAYS_COMMENT, props)
+    log.select("source_file").write.mode("overwrite").parquet(seen_path)
+    return out
+
+
+def touched_service_dates(new_files: DataFrame, profile: Profile = DEFAULT_PROFILE) -> list:
+    """Service dates inside the analysis window that the given file-log rows can touch.
+
+    The list is bounded by the window's day count, so collecting it is safe; it becomes a
+    timestamp filter that the Parquet scan can use.
+    """
+    span = F.sequence(tf.service_date("first_timestamp", profile),
+                      tf.service_date("last_timestamp", profile))
+    dates = new_files.filter(F.col("first_timestamp").isNotNull()).select(
+        F.explode(span).alias("d")).distinct()
+    dates = dates.filter((F.col("d") >= F.lit(profile.first_date))
+                         & (F.col("d") <= F.lit(profile.last_date)))
+    return sorted(r["d"] for r in dates.collect())
+
+
+def service_days_filter(dates: list, profile: Profile = DEFAULT_PROFILE):
+    """Readings of the given service dates, as ranges of the raw timestamp (consecutive
+    dates merged into one range)."""
+    runs, start, prev = [], None, None
+    for d in dates:
+        if start is None:
+            start = prev = d
+        elif (d - prev).days == 1:
+            prev = d
+        else:
+            runs.append((start, prev))
+            start = prev = d
+    if start is not None:
+        runs.append((start, prev))
+    cond = None
+    offset = dt.timedelta(minutes=profile.day_start_minute)
+    for lo, hi in runs:
+        lo_ts = dt.datetime.combine(lo, dt.time()) + offset
+        hi_ts = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time()) + offset
+        c = ((F.col("timestamp") >= F.lit(lo_ts).cast("timestamp_ntz"))
+             & (F.col("timestamp") < F.lit(hi_ts).cast("timestamp_ntz")))
+        cond = c if cond is None else cond | c
+    return F.lit(False) if cond is None else cond
 
 
 def publish_tables(spark: SparkSession, warehouse: str, prefix: str = "") -> DataFrame:
