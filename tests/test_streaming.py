@@ -133,3 +133,24 @@ def test_refresh_all_publishes_four_tables(spark, layout):
     props = table_properties(spark, "t1_station_days")
     assert props["expectation.candidate_rows"] == "1"
     assert props["expectation.complete_day.failed"] == "0"
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, layout):
+    from builders import reading
+    thu = dt.date(2025, 9, 4)
+    a, b = full_day(WED), full_day(thu)
+    write_file(layout.feed_root, sep("d04_a"), a)
+    write_file(layout.feed_root, sep("d04_b"), b[:-1])
+    wh = tempfile.mkdtemp(prefix="wh-test-")
+    cal = calendar_frame(spark)
+    first = refresh.refresh_station_days(spark, layout.feed_root, cal, wh).collect()
+    assert [r.service_date for r in first] == [WED]
+    # A late file completes Thursday and adds an off-grid reading that breaks Wednesday.
+    late = [b[-1], reading(dt.datetime(2025, 9, 3, 8, 2))]
+    write_file(layout.feed_root, sep("d04_late"), late)
+    second = refresh.refresh_station_days(spark, layout.feed_root, cal, wh).collect()
+    full = refresh.refresh_station_days(spark, layout.feed_root, cal,
+                                        tempfile.mkdtemp(prefix="wh-test-"),
+                                        incremental=False).collect()
+    assert [r.service_date for r in second] == [thu]
+    assert sorted(second) == sorted(full)
