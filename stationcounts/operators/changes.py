@@ -17,6 +17,7 @@ from stationcounts.operators.rollup import (
 )
 from stationcounts.operators.summary import station_summary
 from stationcounts.profile import DEFAULT_PROFILE, STATION_KEY, Profile
+from stationcounts.session import checkpoint_root
 
 DAY_KEY = ["service_date", *STATION_KEY]
 
@@ -51,6 +52,7 @@ def summary_merge(spark: SparkSession, stored_path: str, changes: DataFrame,
     The merged result reads the stored table, so it is checkpointed (reliably, under the
     session's checkpoint folder) before it overwrites that table.
     """
+    checkpoint_root(spark)
     stored = spark.read.parquet(stored_path)
     touched = changes.select(*STATION_KEY).distinct()
     recomputed = station_summary(

@@ -19,6 +19,7 @@ from stationcounts.functions import time as tf
 from stationcounts.operators.summary import station_summary
 from stationcounts.plans import pipeline
 from stationcounts.profile import DEFAULT_PROFILE, Profile
+from stationcounts.session import checkpoint_root
 from stationcounts.sources.holidays import holiday_table
 from stationcounts.sources.tables import (
     materialize,
@@ -136,6 +137,7 @@ def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFram
         if not touched:
             out = stored
         else:
+            checkpoint_root(spark)
             kept = stored.filter(~F.col("service_date").isin(touched))
             merged = kept.unionByName(fresh.select(*stored.columns)).checkpoint(eager=True)
             out = materialize(spark, merged, days_path, name, STATION_DAYS_COMMENT, props)

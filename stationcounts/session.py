@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or stage intermediate tables write below it, never to a
-    machine-local folder, so that a lost executor cannot take the data with it.
+    machine-local folder, so that a lost executor cannot take the data with it. Only a
+    local-mode session without the setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -20,6 +22,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if conf:
             sc.setCheckpointDir(conf)
             root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A local session is one machine: its own fresh folder is the shared storage.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stationcounts-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
