@@ -121,3 +121,32 @@ def test_clusters_with_fewer_rows_than_clusters(spark, sf001):
     out = jobs.station_profile_clusters(spark, sf001, k=50).collect()
     assert out and len({r.cluster for r in out}) <= len(out)
     assert all(r.distance >= 0 for r in out)
+
+
+def test_forecast_held_out_accuracy(spark, sf01):
+    """Hide each key's last complete day, forecast it from the rest, and compare the error
+    with the naive forecast "same as the previous complete day"."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from stationcounts.sources.holidays import holiday_dates
+    from stationcounts.sources.readings import read_calendar
+
+    days = jobs.station_days(spark, sf01)
+    keys = ["station", "district", "freeway", "direction_of_travel", "lane_type", "station_length"]
+    w = Window.partitionBy(*keys).orderBy(F.col("service_date").desc())
+    ranked = days.withColumn("rn", F.row_number().over(w))
+    history = ranked.filter("rn > 1").drop("rn")
+    actual = {tuple(r[k] for k in keys): (r.service_date, r.count_day)
+              for r in ranked.filter("rn = 1").collect()}
+    naive = {tuple(r[k] for k in keys): r.count_day for r in ranked.filter("rn = 2").collect()}
+    fc = modeling.daily_count_forecast(history, holiday_dates(read_calendar(spark, sf01)))
+    errors, naive_errors = [], []
+    for r in fc.collect():
+        key = tuple(r[k] for k in keys)
+        if key in actual and key in naive and actual[key][1]:
+            errors.append(abs(r.forecast_count_day - actual[key][1]) / actual[key][1])
+            naive_errors.append(abs(naive[key] - actual[key][1]) / actual[key][1])
+    assert errors, "no key has enough history"
+    assert sum(errors) / len(errors) <= sum(naive_errors) / len(naive_errors) + 0.05
+    assert sum(errors) / len(errors) < 0.5
