@@ -140,6 +140,10 @@ def read_ingested(spark: SparkSession, layout: IngestLayout,
     return out
 
 
+FILE_LOG_SCHEMA = ("source_file string, rows bigint, first_timestamp timestamp_ntz, "
+                   "last_timestamp timestamp_ntz, landed_at timestamp_ntz, batch_id int")
+
+
 def read_file_log(spark: SparkSession, layout: IngestLayout,
                   profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Per-file log of the ingest: one row per file read, with its folder."""
@@ -149,7 +153,9 @@ def read_file_log(spark: SparkSession, layout: IngestLayout,
         path = layout.file_log(folder)
         if path_exists(spark, path):
             label = "/".join(folder.strip("/").split("/")[-2:])
-            parts.append(spark.read.parquet(path).withColumn("folder", F.lit(label)).select(*cols))
+            # The declared schema also reads a log whose batches wrote no rows yet.
+            log = spark.read.schema(FILE_LOG_SCHEMA).parquet(path)
+            parts.append(log.withColumn("folder", F.lit(label)).select(*cols))
     if not parts:
         schema = ("source_file string, folder string, rows bigint, first_timestamp timestamp_ntz,"
                   " last_timestamp timestamp_ntz, landed_at timestamp_ntz")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationcounts.functions import time as tf
 from stationcounts.functions.validity import is_valid
@@ -53,9 +54,17 @@ def run_update_query(agg: DataFrame, out_path: str, checkpoint: str) -> None:
 
 
 def current_rows(spark: SparkSession, out_path: str, keys: list[str],
-                 columns: list[str]) -> DataFrame:
-    """The newest emitted row of every key (an aggregate, not a window sort)."""
-    log = spark.read.parquet(out_path)
+                 columns: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """The newest emitted row of every key (an aggregate, not a window sort).
+
+    With the aggregate's ``schema`` the change log is read without inference, so a log
+    whose batches wrote no rows yet reads as empty.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(list(schema.fields) + [
+            T.StructField("_batch", T.LongType()), T.StructField("batch_id", T.IntegerType())]))
+    log = reader.parquet(out_path)
     values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
@@ -81,7 +90,7 @@ def streaming_daily_totals(spark: SparkSession, layout: IngestLayout, out_path:
     """Process the files not yet read, then return the current totals table."""
     agg = daily_totals_query(_union_stream(spark, layout, profile), profile)
     run_update_query(agg, out_path, layout.checkpoint("daily_totals", "daily_totals"))
-    return current_rows(spark, out_path, ["station", "service_date"], DAILY_COLUMNS)
+    return current_rows(spark, out_path, ["station", "service_date"], DAILY_COLUMNS, agg.schema)
 
 
 HOURLY_COLUMNS = ["district", "window_start", "flow", "samples", "readings", "late_rows"]
@@ -112,4 +121,5 @@ def hourly_district_flow_stream(spark: SparkSession, layout: IngestLayout, out_p
                                 allowed_lateness_hours: int = 48) -> DataFrame:
     agg = hourly_district_query(_union_stream(spark, layout, profile), allowed_lateness_hours)
     run_update_query(agg, out_path, layout.checkpoint("hourly_district", "hourly_district"))
-    return current_rows(spark, out_path, ["district", "window_start"], HOURLY_COLUMNS)
+    return current_rows(spark, out_path, ["district", "window_start"], HOURLY_COLUMNS,
+                        agg.schema)
