@@ -22,6 +22,11 @@ from stationcounts.profile import DEFAULT_PROFILE, Profile
 from stationcounts.schemas import READINGS_SCHEMA
 
 
+# Files per micro-batch. ``availableNow`` still processes the whole backlog, but in batches
+# of bounded size, so a catch-up after an outage does not become one huge batch.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def flow_name(folder: str) -> str:
     return folder.strip("/").replace("/", "_")
 
@@ -56,7 +61,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None):
+def reading_stream(spark: SparkSession, path: str,
+                   max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER):
     """File-source stream of one delivery folder under the declared schema."""
     reader = spark.readStream.schema(READINGS_SCHEMA)
     if max_files_per_trigger:
@@ -84,7 +90,8 @@ def _file_log_batch(path: str):
 
 
 def run_flows(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFAULT_PROFILE,
-              with_file_log: bool = False, max_files_per_trigger: int | None = None) -> None:
+              with_file_log: bool = False,
+              max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> None:
     """Start one availableNow query per delivery folder (and one per file log) and wait
     for all of them. Folders that do not exist yet are skipped until files arrive."""
     queries = []

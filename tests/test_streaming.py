@@ -154,3 +154,13 @@ def test_incremental_refresh_equals_full_rebuild(spark, layout):
                                         incremental=False).collect()
     assert [r.service_date for r in second] == [thu]
     assert sorted(second) == sorted(full)
+
+
+def test_backlog_split_into_bounded_batches_reads_each_file_once(spark, layout):
+    day = full_day(WED)
+    for i in range(5):
+        write_file(layout.feed_root, sep(f"d04_part{i}"), day[i * 50:(i + 1) * 50])
+    ing.run_flows(spark, layout, with_file_log=True, max_files_per_trigger=2)
+    assert ing.read_ingested(spark, layout).count() == 250
+    log = ing.read_file_log(spark, layout).collect()
+    assert len(log) == 5 and all(r.rows == 50 for r in log)
