@@ -61,6 +61,24 @@ def time_period(
     return first if label is None else label.otherwise(first)
 
 
+def period_index(
+    minute: str | Column | None = None,
+    profile: Profile = DEFAULT_PROFILE,
+    ts: str | Column = "timestamp",
+) -> Column:
+    """Position (0, 1, ...) of a minute's period in the profile's period list; integer
+    comparisons are cheaper than label comparisons inside the rollup's aggregates."""
+    m = minute_of_day(ts) if minute is None else _col(minute)
+    offset = F.pmod(m - profile.day_start_minute, F.lit(MINUTES_PER_DAY))
+    periods = profile.periods
+    index: Column | None = None
+    for i in range(len(periods) - 1, 0, -1):
+        bound = profile.offset(periods[i].start_minute)
+        index = (F.when(offset >= bound, F.lit(i)) if index is None
+                 else index.when(offset >= bound, F.lit(i)))
+    return F.lit(0) if index is None else index.otherwise(F.lit(0))
+
+
 def calendar_fields(date: str | Column = "service_date") -> dict[str, Column]:
     """Year, month number, English month name and weekday name of a date."""
     d = _col(date)

@@ -65,8 +65,8 @@ def per_timestamp(readings: DataFrame, measures: tuple[Measure, ...] = ()) -> Da
     )
 
 
-def _in(period) -> Column:
-    return F.col("period") == period.label
+def _in(period, profile: Profile = DEFAULT_PROFILE) -> Column:
+    return F.col("period") == profile.periods.index(period)
 
 
 def daily_totals() -> list[Column]:
@@ -76,13 +76,13 @@ def daily_totals() -> list[Column]:
 
 def period_flow(profile: Profile = DEFAULT_PROFILE) -> list[Column]:
     """Flow per period; 0.0 for a period without readings (a fixed-value pivot)."""
-    return [F.sum(F.when(_in(p), F.col("flow")).otherwise(F.lit(0.0))).alias(f"count_{p.name}")
-            for p in profile.periods]
+    return [F.sum(F.when(_in(p, profile), F.col("flow")).otherwise(F.lit(0.0)))
+            .alias(f"count_{p.name}") for p in profile.periods]
 
 
 def period_samples(profile: Profile = DEFAULT_PROFILE) -> list[Column]:
     """Samples per period, as double (the later weights); 0.0 when empty."""
-    return [F.sum(F.when(_in(p), F.col("samples").cast("double")).otherwise(F.lit(0.0)))
+    return [F.sum(F.when(_in(p, profile), F.col("samples").cast("double")).otherwise(F.lit(0.0)))
             .alias(f"samples_{p.name}") for p in profile.periods]
 
 
@@ -93,7 +93,7 @@ def daily_coverage() -> list[Column]:
 
 def period_coverage(profile: Profile = DEFAULT_PROFILE) -> list[Column]:
     """Distinct timestamps per period (a timestamp lies in exactly one period)."""
-    return [F.count_if(_in(p)).alias(f"periods_{p.name}") for p in profile.periods]
+    return [F.count_if(_in(p, profile)).alias(f"periods_{p.name}") for p in profile.periods]
 
 
 def observation_quality() -> list[Column]:
@@ -129,7 +129,7 @@ def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE,
     """
     level1 = level1.withColumns({
         "service_date": tf.service_date("timestamp", profile),
-        "period": tf.time_period(None, profile),
+        "period": tf.period_index(None, profile),
     })
     aggs = (daily_totals() + period_flow(profile) + period_samples(profile) + daily_coverage()
             + period_coverage(profile) + observation_quality() + reading_span())
