@@ -56,7 +56,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """Left-joins each row to its group; ``groups`` has one row per ``key``, a string.
+    """Left-joins each row to its group; ``groups`` has one row per ``key``, a string or binary.
 
     The largest groups are broadcast: at most HOT_GROUPS rows, whatever the data. Their rows
     get keys of their own for the shuffled join with all other groups, which spreads them.
@@ -66,7 +66,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
         F.col(key).alias("_hot_key"), F.struct(*values).alias("_hot"))
     cold = groups.select(F.col(key).alias("_cold_key"), F.struct(*values).alias("_cold"))
     spread = F.when(F.col("_hot").isNull(), F.col(key)).otherwise(
-        F.concat(F.lit("spread "), F.rand(7).cast("string")))
+        F.concat(F.lit("spread "), F.rand(7).cast("string")).cast(rows.schema[key].dataType))
     found = F.coalesce("_hot", "_cold")
     return (rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
             .withColumn("_spread_key", spread)
