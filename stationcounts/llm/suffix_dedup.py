@@ -3,7 +3,8 @@
 Equal strings of ``width`` bytes hold the same 12-byte pieces, and so the same one with the
 smallest hash. Each document is cut into stretches of strings that share this piece, and the
 stretches are dealt out by it: all copies of a string meet in one bucket, and each bucket is
-sorted on its own. A bucket whose piece stands in one document only needs no sorting.
+sorted on its own. Stretches whose piece stands in one document only are left out, and equal
+stretches are sorted once, if at all: only those that share a longer piece with a different one.
 
 Suffixes are sorted by a difference cover: triples at two of every three places are sorted and
 named, the names are sorted in the same way, and the other places are merged in. Adjacent
@@ -37,11 +38,15 @@ def words_at(text: np.ndarray) -> np.ndarray:
     return word
 
 
+def piece_hashes(word: np.ndarray) -> np.ndarray:
+    """Hashes of the PIECE bytes at each place, from ``words_at``."""
+    mixed = word[:-4] * MIX[0] + word[4:] * MIX[1]
+    return (mixed ^ (mixed >> np.uint64(32))) * MIX[2]
+
+
 def smallest_pieces(text: np.ndarray, width: int) -> np.ndarray:
     """The smallest hash of a piece in the ``width`` bytes from each place."""
-    word = words_at(text)
-    least = word[:-4] * MIX[0] + word[4:] * MIX[1]
-    least = (least ^ (least >> np.uint64(32))) * MIX[2]
+    least = piece_hashes(words_at(text))
     span, size = width - PIECE + 1, 1
     while size < span:
         step = min(size, span - size)
@@ -132,6 +137,57 @@ def suffix_order(letters: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(place, kind="stable")
 
 
+def partly_shared(word: np.ndarray, begin: np.ndarray, size: np.ndarray, tag: np.ndarray,
+                  width: int) -> np.ndarray:
+    """Which stretches may share a string with a different stretch.
+
+    A shared string holds the piece and half of the other bytes on one side of it at least, so
+    both stretches have that longer piece in common.
+    """
+    side = (width - PIECE) // 2
+    own = np.repeat(np.arange(len(begin)), size)
+    at = np.flatnonzero(((piece_hashes(word) * MIX[0]).astype(np.uint32)
+                         == tag[own[:len(word) - 4]]))
+    own = own[at]
+    found = np.zeros(len(begin), bool)
+    for start, fits in ((at, at + PIECE + side <= (begin + size)[own]),
+                        (at - side, at - side >= begin[own])):
+        start, holder = start[fits], own[fits]
+        key = np.zeros(len(start), np.uint64)
+        for k in [*range(0, PIECE + side - 8, 8), PIECE + side - 8]:
+            key = (key ^ word[start + k]) * MIX[k % 3]
+            key ^= key >> np.uint64(29)
+        order = np.argsort(key)
+        key, holder = key[order], holder[order]
+        edge = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))[:len(key)]
+        if len(edge):
+            several = (np.minimum.reduceat(holder, edge) < np.maximum.reduceat(holder, edge))
+            found[holder[np.repeat(several, np.diff(np.append(edge, len(key))))]] = True
+    return found
+
+
+def smallest_holders(text: np.ndarray, begin: np.ndarray, count: np.ndarray, first: np.ndarray,
+                     width: int) -> np.ndarray:
+    """For each place, the smallest ``first`` of the stretches with the string that starts there.
+
+    Stretch i holds ``count[i]`` strings from ``begin[i]`` on; other places are meaningless.
+    """
+    stretch = np.full(len(text), -1)
+    stretch[places(begin, count)] = np.repeat(np.arange(len(count)), count)
+    order = suffix_order(text.astype(np.int64) + 1, width)
+    order = order[stretch[order] >= 0]
+    word = words_at(text)
+    same = np.ones(len(order) - 1, bool)
+    for k in [*range(0, width - 8, 8), width - 8]:
+        column = word[order + k]
+        same &= column[1:] == column[:-1]
+    group = np.flatnonzero(np.concatenate(([True], ~same)))
+    holder = np.zeros(len(text), np.int64)
+    holder[order] = np.repeat(np.minimum.reduceat(first[stretch[order]], group),
+                              np.diff(np.append(group, len(order))))
+    return holder
+
+
 def copied_ranges(packs: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """doc_id, start and end of bytes in strings that a smaller doc_id of the bucket holds."""
     tags, docs, offsets, counts, bodies = [], [], [], [], []
@@ -141,61 +197,50 @@ def copied_ranges(packs: list[bytes], width: int) -> tuple[np.ndarray, np.ndarra
         for kind, column in (("<u4", tags), (np.int64, docs), (np.int64, offsets), ("<i4", counts)):
             column.append(np.frombuffer(raw, kind, n, at))
             at += column[-1].nbytes
-        ends = np.cumsum(counts[-1].astype(np.int64) + width - 1) + at
-        bodies.append((raw, ends))
-    tag = np.concatenate(tags)
-    doc = np.concatenate(docs)
+        bodies.append((raw, np.cumsum(counts[-1].astype(np.int64) + width - 1) + at))
+    tag, doc = np.concatenate(tags), np.concatenate(docs)
     order = np.argsort(tag, kind="stable")
     edge = np.flatnonzero(np.diff(tag[order].astype(np.int64), prepend=-1))
     shared = np.zeros(len(tag), bool)
     shared[order] = np.repeat(
         np.minimum.reduceat(doc[order], edge) < np.maximum.reduceat(doc[order], edge),
         np.diff(np.append(edge, len(tag))))
-    # Equal stretches are sorted once.
+    none = np.zeros(0, np.int64)
+    if not shared.any():
+        return none, none, none
     known: dict[bytes, int] = {}
     which, at = [], 0
     for (raw, ends), count in zip(bodies, counts):
-        for i in np.flatnonzero(shared[at:at + len(ends)]).tolist():
-            end = int(ends[i])
-            which.append(known.setdefault(raw[end - int(count[i]) - width + 1:end], len(known)))
+        use = np.flatnonzero(shared[at:at + len(ends)])
         at += len(ends)
-    none = np.zeros(0, np.int64)
-    if not known:
-        return none, none, none
+        for end, size in zip(ends[use].tolist(), (count[use] + width - 1).tolist()):
+            which.append(known.setdefault(raw[end - size:end], len(known)))
     which = np.array(which)
-    doc, offset = doc[shared], np.concatenate(offsets)[shared]
-    size = np.fromiter(map(len, known), np.int64, len(known)) - width + 1
+    tag, doc, offset = tag[shared], doc[shared], np.concatenate(offsets)[shared]
+    size = np.fromiter(map(len, known), np.int64, len(known))
     text = np.frombuffer(b"".join(known), np.uint8)
     known.clear()
-    del bodies, packs
+    bodies.clear()
     first = np.full(len(size), np.iinfo(np.int64).max)
     np.minimum.at(first, which, doc)
-
-    begin = np.cumsum(size + width - 1) - (size + width - 1)
-    stretch = np.full(len(text), -1)
-    stretch[places(begin, size)] = np.repeat(np.arange(len(size)), size)
-    order = suffix_order(text.astype(np.int64) + 1, width)
-    order = order[stretch[order] >= 0]
-    word = words_at(text)
-    same = np.ones(len(order) - 1, bool)
-    for k in [*range(0, width - 8, 8), width - 8]:
-        column = word[order + k]
-        same &= column[1:] == column[:-1]
-    group = np.flatnonzero(np.concatenate(([True], ~same)))
-    holder = np.full(len(text), np.iinfo(np.int64).max)
-    holder[order] = np.repeat(np.minimum.reduceat(first[stretch[order]], group),
-                              np.diff(np.append(group, len(order))))
-
-    many = size[which]
+    own_tag = np.zeros(len(size), np.uint32)
+    own_tag[which] = tag
+
+    begin, count = np.cumsum(size) - size, size - width + 1
+    holder = np.repeat(first, size)
+    mixed = np.flatnonzero(partly_shared(words_at(text), begin, size, own_tag, width))
+    if len(mixed):
+        take = places(begin[mixed], size[mixed])
+        holder[take] = smallest_holders(
+            text[take], np.cumsum(size[mixed]) - size[mixed], count[mixed], first[mixed], width)
+
+    many = count[which]
     hit = holder[places(begin[which], many)] < np.repeat(doc, many)
-    row = np.repeat(np.arange(len(which)), many)
-    place = places(offset, many)[hit]
-    row = row[hit]
+    row, place = np.repeat(np.arange(len(which)), many)[hit], places(offset, many)[hit]
     if not len(row):
         return none, none, none
     new = np.concatenate(([True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)))
-    last = np.append(new[1:], True)
-    return doc[row[new]], place[new], place[last] + width
+    return doc[row[new]], place[new], place[np.append(new[1:], True)] + width
 
 
 def copied_spans(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -243,15 +288,19 @@ def remove_copied_spans(docs: DataFrame, width: int = 50) -> DataFrame:
     """
     spans = copied_spans(docs, width).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("doc_id", "_id")
-    source = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # Texts cross the join compressed, which takes less than half the shuffle space.
+    source = map_slices(
+        docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary")),
+        lambda ids, texts: (ids, [zstandard.compress(t) for t in texts]),
+        f"doc_id {kind}, text binary")
     joined = source.join(
         spans, F.coalesce(source["doc_id"].cast("long"), F.lit(NO_ID)) == spans["_id"], "left")
 
     def run(ids, texts, ranges):
         rows = []
-        for doc, text, found in zip(ids, texts, ranges):
-            kept, at, removed, runs = [], 0, 0, 0
-            end = -1
+        for doc, text, found in zip(ids, map(zstandard.decompress, texts), ranges):
+            kept, at, runs, end = [], 0, 0, -1
             for span in sorted((s["start"], min(s["end"], len(text))) for s in found or []):
                 if span[0] > end:
                     runs += 1
@@ -265,8 +314,8 @@ def remove_copied_spans(docs: DataFrame, width: int = 50) -> DataFrame:
         return tuple(zip(*rows))
 
     return map_slices(joined.select("doc_id", "text", "spans"), run,
-                      f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, "
-                      "n_removed long, n_spans long, kept binary, kept_sha256 string")
+                      f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, "
+                      "kept_sha256 string")
 
 
 def documents_without_copied_spans(spark: SparkSession, folder: str) -> DataFrame:
