@@ -1,6 +1,6 @@
 """Removal of long strings that an earlier document already holds, by suffix sorting.
 
-Equal strings of ``width`` bytes hold the same 12-byte pieces, and so the same one with the
+Equal strings of ``width`` bytes hold the same 10-byte pieces, and so the same one with the
 smallest hash. Each document is cut into stretches of strings that share this piece, and the
 stretches are dealt out by it: all copies of a string meet in one bucket, and each bucket is
 sorted on its own. Stretches whose piece stands in one document only are left out, and equal
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from stationcounts.llm.common import map_slices, read_columns
 
-PIECE = 12
+PIECE = 10
 #: Bytes of text that are cut at once, and bytes of the corpus for each bucket.
-CUT_BYTES, BUCKET_BYTES = 2 << 20, 3 << 20
+CUT_BYTES, BUCKET_BYTES = 4 << 20, 6 << 20
 MIX = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
 NO_ID = -(1 << 63)
 
@@ -40,7 +40,8 @@ def words_at(text: np.ndarray) -> np.ndarray:
 
 def piece_hashes(word: np.ndarray) -> np.ndarray:
     """Hashes of the PIECE bytes at each place, from ``words_at``."""
-    mixed = word[:-4] * MIX[0] + word[4:] * MIX[1]
+    step = PIECE - 8
+    mixed = word[:-step] * MIX[0] + word[step:] * MIX[1]
     return (mixed ^ (mixed >> np.uint64(32))) * MIX[2]
 
 
@@ -83,7 +84,7 @@ def cut(docs: list[tuple[int, int, bytes]], width: int, buckets: int) -> list[tu
     offset = start - (np.cumsum(sizes) - sizes)[doc[start]] + np.array(
         [o for _, o, _ in docs])[doc[start]]
     edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-    pack = zstandard.ZstdCompressor(level=3).compress
+    pack = zstandard.ZstdCompressor(level=6).compress
     out = []
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
         body = text[places(start[a:b], count[a:b] + width - 1)]
@@ -147,7 +148,7 @@ def partly_shared(word: np.ndarray, begin: np.ndarray, size: np.ndarray, tag: np
     side = (width - PIECE) // 2
     own = np.repeat(np.arange(len(begin)), size)
     at = np.flatnonzero(((piece_hashes(word) * MIX[0]).astype(np.uint32)
-                         == tag[own[:len(word) - 4]]))
+                         == tag[own[:len(word) - PIECE + 8]]))
     own = own[at]
     found = np.zeros(len(begin), bool)
     for start, fits in ((at, at + PIECE + side <= (begin + size)[own]),
@@ -269,7 +270,7 @@ def copied_spans(docs: DataFrame, width: int = 50) -> DataFrame:
     packs = map_slices(docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text")), run,
-        "bucket long, pack binary", rows=1024)
+        "bucket long, pack binary", rows=2048)
 
     def sort(table: pa.Table) -> pa.Table:
         doc, start, end = copied_ranges(table["pack"].to_pylist(), width)
