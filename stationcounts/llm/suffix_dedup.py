@@ -25,7 +25,7 @@ from stationcounts.llm.common import map_slices, read_columns
 
 PIECE = 10
 #: Bytes of text that are cut at once, and bytes of the corpus for each bucket.
-CUT_BYTES, BUCKET_BYTES = 4 << 20, 6 << 20
+CUT_BYTES, BUCKET_BYTES = 3 << 20, 6 << 20
 MIX = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
 NO_ID = -(1 << 63)
 
@@ -34,15 +34,19 @@ def words_at(text: np.ndarray) -> np.ndarray:
     """The eight bytes that start at each place, as one number."""
     word = text.astype(np.uint64)
     for step in (1, 2, 4):
-        word = word[:-step] | (word[step:] << np.uint64(8 * step))
+        word[:-step] |= word[step:] << np.uint64(8 * step)
+        word = word[:-step]
     return word
 
 
 def piece_hashes(word: np.ndarray) -> np.ndarray:
     """Hashes of the PIECE bytes at each place, from ``words_at``."""
     step = PIECE - 8
-    mixed = word[:-step] * MIX[0] + word[step:] * MIX[1]
-    return (mixed ^ (mixed >> np.uint64(32))) * MIX[2]
+    mixed = word[:-step] * MIX[0]
+    mixed += word[step:] * MIX[1]
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= MIX[2]
+    return mixed
 
 
 def smallest_pieces(text: np.ndarray, width: int) -> np.ndarray:
@@ -51,7 +55,7 @@ def smallest_pieces(text: np.ndarray, width: int) -> np.ndarray:
     span, size = width - PIECE + 1, 1
     while size < span:
         step = min(size, span - size)
-        least = np.minimum(least[:-step], least[step:])
+        least = np.minimum(least[:-step], least[step:], out=least[:-step])
         size += step
     return least
 
@@ -68,7 +72,7 @@ def cut(docs: list[tuple[int, int, bytes]], width: int, buckets: int) -> list[tu
     if len(text) < width:
         return []
     sizes = np.array([len(t) for _, _, t in docs])
-    doc = np.repeat(np.arange(len(docs)), sizes)
+    doc = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
     least = smallest_pieces(text, width)
     doc, whole = doc[:len(least)], doc[:len(least)] == doc[width - 1:]
     new = np.concatenate(([True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
@@ -270,7 +274,7 @@ def copied_spans(docs: DataFrame, width: int = 50) -> DataFrame:
     packs = map_slices(docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text")), run,
-        "bucket long, pack binary", rows=2048)
+        "bucket long, pack binary", rows=1024)
 
     def sort(table: pa.Table) -> pa.Table:
         doc, start, end = copied_ranges(table["pack"].to_pylist(), width)
