@@ -25,8 +25,10 @@ from stationcounts.llm.common import map_slices, read_columns
 
 PIECE = 10
 #: Bytes of text that are cut at once, and bytes of the corpus for each bucket.
-CUT_BYTES, BUCKET_BYTES = 3 << 20, 6 << 20
+CUT_BYTES, BUCKET_BYTES = 3 << 20, 4 << 20
 MIX = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
+#: Bits of a piece's hash that tell pieces of one bucket apart; a mix-up only costs time.
+TAG = np.uint64(0xFFFFFF)
 NO_ID = -(1 << 63)
 
 
@@ -92,13 +94,22 @@ def cut(docs: list[tuple[int, int, bytes]], width: int, buckets: int) -> list[tu
     out = []
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
         body = text[places(start[a:b], count[a:b] + width - 1)]
-        out.append((int(bucket[a]), pack(b"".join([
-            np.int64(b - a).tobytes(), (key[a:b] & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes(),
-            ids[a:b].tobytes(), offset[a:b].tobytes(), count[a:b].astype("<i4").tobytes(),
-            body.tobytes()]))))
+        columns = (key[a:b] & TAG, ids[a:b], offset[a:b], count[a:b])
+        out.append((int(bucket[a]), pack(b"".join(
+            [np.int64(b - a).tobytes(), *map(to_planes, columns), body.tobytes()]))))
     return out
 
 
+def to_planes(column: np.ndarray) -> bytes:
+    """The first bytes of all 64-bit numbers, then the second ones and so on: packs better."""
+    return column.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes, at: int, n: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8, 8 * n, at).reshape(8, n).T).view(
+        np.int64).ravel()
+
+
 def combine(*columns: np.ndarray) -> np.ndarray:
     """One number per row that sorts as the rows do."""
     key = columns[0].astype(np.int64)
@@ -150,9 +161,12 @@ def partly_shared(word: np.ndarray, begin: np.ndarray, size: np.ndarray, tag: np
     both stretches have that longer piece in common.
     """
     side = (width - PIECE) // 2
-    own = np.repeat(np.arange(len(begin)), size)
-    at = np.flatnonzero(((piece_hashes(word) * MIX[0]).astype(np.uint32)
-                         == tag[own[:len(word) - PIECE + 8]]))
+    own = np.repeat(np.arange(len(begin), dtype=np.int32), size)
+    piece = piece_hashes(word)
+    piece *= MIX[0]
+    piece &= TAG
+    at = np.flatnonzero(piece == tag[own[:len(piece)]])
+    del piece
     own = own[at]
     found = np.zeros(len(begin), bool)
     for start, fits in ((at, at + PIECE + side <= (begin + size)[own]),
@@ -199,13 +213,13 @@ def copied_ranges(packs: list[bytes], width: int) -> tuple[np.ndarray, np.ndarra
     for pack in packs:
         raw = zstandard.ZstdDecompressor().decompress(pack)
         n, at = int(np.frombuffer(raw, np.int64, 1)[0]), 8
-        for kind, column in (("<u4", tags), (np.int64, docs), (np.int64, offsets), ("<i4", counts)):
-            column.append(np.frombuffer(raw, kind, n, at))
-            at += column[-1].nbytes
-        bodies.append((raw, np.cumsum(counts[-1].astype(np.int64) + width - 1) + at))
+        for column in (tags, docs, offsets, counts):
+            column.append(from_planes(raw, at, n))
+            at += 8 * n
+        bodies.append((raw, np.cumsum(counts[-1] + width - 1) + at))
     tag, doc = np.concatenate(tags), np.concatenate(docs)
     order = np.argsort(tag, kind="stable")
-    edge = np.flatnonzero(np.diff(tag[order].astype(np.int64), prepend=-1))
+    edge = np.flatnonzero(np.diff(tag[order], prepend=-1))
     shared = np.zeros(len(tag), bool)
     shared[order] = np.repeat(
         np.minimum.reduceat(doc[order], edge) < np.maximum.reduceat(doc[order], edge),
@@ -228,7 +242,7 @@ def copied_ranges(packs: list[bytes], width: int) -> tuple[np.ndarray, np.ndarra
     bodies.clear()
     first = np.full(len(size), np.iinfo(np.int64).max)
     np.minimum.at(first, which, doc)
-    own_tag = np.zeros(len(size), np.uint32)
+    own_tag = np.zeros(len(size), np.uint64)
     own_tag[which] = tag
 
     begin, count = np.cumsum(size) - size, size - width + 1
