@@ -54,6 +54,7 @@ def in_folders(folders: tuple[str, ...], path: str | Column = "source_file") ->
     cond: Column | None = None
     for folder in folders:
         prefix = folder.rstrip("/") + "/"
-        test = p.startswith(prefix) & ~F.substring(p, len(prefix) + 1, 1 << 20).contains("/")
+        name = F.substring_index(p, "/", -1)
+        test = p.startswith(prefix) & (F.length(p) - F.length(name) == len(prefix))
         cond = test if cond is None else cond | test
     return F.lit(False) if cond is None else cond

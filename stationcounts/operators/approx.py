@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # HyperLogLog++ relative standard deviation: about 1%, so a 3% bound holds with margin.
 DISTINCT_RSD = 0.01
+# Sketch size of the timestamps of one station-day (a few hundred): exact at such counts.
+SKETCH_BITS = 14
 # Rank accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -36,4 +38,5 @@ def approx_daily_coverage(eligible: DataFrame) -> DataFrame:
     """Exact rows and approximate distinct timestamps per station and service date."""
     return eligible.groupBy("station", "service_date").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct("timestamp", DISTINCT_RSD).alias("approx_timestamps"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("timestamp").cast("string"), SKETCH_BITS))
+        .alias("approx_timestamps"))

@@ -76,7 +76,7 @@ def distinct_holiday_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holiday_calendar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed holiday table (NOT NULL columns; a bad row fails the job), stored."""
     table = hol.holiday_table(read_calendar(spark, tables_dir))
-    return materialize(spark, table, scratch_dir(spark, "holidays"))
+    return hol.declared_not_null(materialize(spark, table, scratch_dir(spark, "holidays")))
 
 
 def eligible_readings(spark: SparkSession, tables_dir: str,

@@ -20,7 +20,11 @@ from stationcounts.operators.summary import station_summary
 from stationcounts.plans import pipeline
 from stationcounts.profile import DEFAULT_PROFILE, Profile
 from stationcounts.session import checkpoint_root
-from stationcounts.sources.holidays import holiday_table
+from stationcounts.sources.holidays import (
+    declared_not_null,
+    holiday_table,
+    window_holiday_dates,
+)
 from stationcounts.sources.tables import (
     materialize,
     set_properties,
@@ -81,8 +85,9 @@ def refresh_all(spark: SparkSession, feed_root: str, calendar: DataFrame, wareho
     layout = wh.layout(feed_root)
     readings = ingest(spark, layout, profile, with_file_log=True)
     register_readings_view(spark, wh, layout, profile)
-    holidays = materialize(spark, holiday_table(calendar), wh.path("holidays"),
-                           wh.name("holidays"), HOLIDAYS_COMMENT)
+    holidays = declared_not_null(materialize(
+        spark, holiday_table(calendar), wh.path("holidays"), wh.name("holidays"),
+        HOLIDAYS_COMMENT))
     obs = Observation("expectations")
     days = pipeline.station_days(readings, holidays, profile, observation=obs,
                                  all_folders=True)
@@ -113,8 +118,9 @@ def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFram
     the ingest's file log holds those two timestamps per file. So after the first run only
     the service dates touched by files not seen at the previous refresh are recomputed, from
     every reading of those dates (a pushed-down timestamp range), and merged with the stored
-    days; the result equals a full recompute. ``incremental=False`` (needed after a change of
-    the holiday calendar or the profile) recomputes everything.
+    days; the result equals a full recompute. Dates whose holiday status changed since then are
+    recomputed as well. ``incremental=False`` (needed after a change of the profile) recomputes
+    everything.
     """
     wh = Warehouse(warehouse, prefix)
     layout = wh.layout(feed_root)
@@ -122,14 +128,21 @@ def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFram
     readings = read_ingested(spark, layout, profile)
     log = read_file_log(spark, layout, profile)
     days_path, seen_path = wh.path("station_days"), wh.path("_refreshed_files")
+    closed_path = wh.path("_refreshed_holidays")
     name = wh.name("station_days")
     props = {"quality": "silver"}
-    if not (incremental and path_exists(spark, days_path) and path_exists(spark, seen_path)):
+    # At most one row for each day of the analysis window.
+    closed = {r["holiday_date"] for r in window_holiday_dates(calendar, profile).collect()}
+    if not (incremental and all(path_exists(spark, p)
+                                for p in (days_path, seen_path, closed_path))):
         days = pipeline.station_days(readings, calendar, profile, all_folders=True)
         out = materialize(spark, days, days_path, name, STATION_DAYS_COMMENT, props)
     else:
         seen = spark.read.schema("source_file string").parquet(seen_path)
-        touched = touched_service_dates(log.join(seen, "source_file", "left_anti"), profile)
+        before = {r["holiday_date"] for r in spark.read.schema("holiday_date date").parquet(
+            closed_path).collect()}
+        touched = sorted({*touched_service_dates(log.join(seen, "source_file", "left_anti"),
+                                                 profile), *(closed ^ before)})
         fresh = pipeline.station_days(readings.filter(service_days_filter(touched, profile)),
                                       calendar, profile, all_folders=True)
         # An early refresh may have stored an empty table: read it with the known schema.
@@ -142,6 +155,8 @@ def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFram
             merged = kept.unionByName(fresh.select(*stored.columns)).checkpoint(eager=True)
             out = materialize(spark, merged, days_path, name, STATION_DAYS_COMMENT, props)
     log.select("source_file").write.mode("overwrite").parquet(seen_path)
+    spark.createDataFrame([(d,) for d in sorted(closed)], "holiday_date date").write.mode(
+        "overwrite").parquet(closed_path)
     return out
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +60,29 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
+def declared_not_null(table: DataFrame) -> DataFrame:
+    """The checked holiday table, read back from storage, with its columns typed NOT NULL.
+
+    Parquet keeps no such declaration; the fallback values are never used.
+    """
+    fallback = {"holiday_date": F.lit(dt.date(1970, 1, 1))}
+    return table.select(*[F.coalesce(F.col(c), fallback.get(c, F.lit(""))).alias(c)
+                          for c in table.columns])
+
+
 def holiday_dates(calendar: DataFrame) -> DataFrame:
     """Each excluded date once, whatever its name or type; accepts the delivered calendar
-    (ISO text) or the typed holiday table."""
+    (ISO text) or the typed holiday table.
+
+    Text that is not an ISO date stops the job: a mistyped holiday would otherwise count as a
+    normal weekday. Rows without a date exclude nothing.
+    """
     typed = dict(calendar.dtypes).get("holiday_date") == "date"
-    d = F.col("holiday_date") if typed else parse_iso_date("holiday_date")
+    text, parsed = F.col("holiday_date"), parse_iso_date("holiday_date")
+    d = text if typed else F.when(
+        text.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit("holiday_date is not an ISO date: "), text)),
+    ).otherwise(parsed).cast("date")
     return calendar.select(d.alias("holiday_date")).filter(
         F.col("holiday_date").isNotNull()
     ).distinct()

@@ -92,30 +92,32 @@ def _file_log_batch(path: str):
 def run_flows(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFAULT_PROFILE,
               with_file_log: bool = False,
               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> None:
-    """Start one availableNow query per delivery folder (and one per file log) and wait
-    for all of them. Folders that do not exist yet are skipped until files arrive."""
-    queries = []
-    for folder in profile.ingest_folders:
-        src = layout.source(folder)
-        if not path_exists(spark, src):
-            continue
-        stream = reading_stream(spark, src, max_files_per_trigger)
-        queries.append(
-            stream.writeStream.format("parquet")
-            .option("checkpointLocation", layout.checkpoint(folder))
-            .option("path", layout.sink(folder))
-            .outputMode("append")
+    """Run one availableNow query per delivery folder and wait for all of them.
+
+    With a file log, its queries list the folders and finish first. A file that lands in
+    between is then read but not yet logged, and the next run logs it; so the log never names
+    a file whose readings are missing. Folders that do not exist yet are skipped until files
+    arrive.
+    """
+    folders = [f for f in profile.ingest_folders if path_exists(spark, layout.source(f))]
+    if with_file_log:
+        await_all([
+            reading_stream(spark, layout.source(folder), max_files_per_trigger)
+            .select("source_file", "timestamp", "landed_at")
+            .writeStream.foreachBatch(_file_log_batch(layout.file_log(folder)))
+            .option("checkpointLocation", layout.checkpoint(folder, "file_log"))
             .trigger(availableNow=True)
-            .start())
-        if with_file_log:
-            logged = reading_stream(spark, src, max_files_per_trigger).select(
-                "source_file", "timestamp", "landed_at")
-            queries.append(
-                logged.writeStream.foreachBatch(_file_log_batch(layout.file_log(folder)))
-                .option("checkpointLocation", layout.checkpoint(folder, "file_log"))
-                .trigger(availableNow=True)
-                .start())
-    await_all(queries)
+            .start()
+            for folder in folders])
+    await_all([
+        reading_stream(spark, layout.source(folder), max_files_per_trigger)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", layout.checkpoint(folder))
+        .option("path", layout.sink(folder))
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+        for folder in folders])
 
 
 def await_all(queries) -> None:

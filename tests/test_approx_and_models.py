@@ -150,3 +150,14 @@ def test_forecast_held_out_accuracy(spark, sf01):
     assert errors, "no key has enough history"
     assert sum(errors) / len(errors) <= sum(naive_errors) / len(naive_errors) + 0.05
     assert sum(errors) / len(errors) < 0.5
+
+
+def test_forecast_finds_its_date_after_a_long_run_of_closed_days(spark):
+    from stationcounts.sources.holidays import holiday_dates
+    last = dt.date(2025, 10, 10)
+    closed = spark.createDataFrame([(last + dt.timedelta(days=i),) for i in range(1, 40)],
+                                   "holiday_date date")
+    days = pipeline.station_days(frame(spark, full_day(last)), calendar_frame(spark))
+    (f,) = modeling.daily_count_forecast(
+        days, holiday_dates(closed)).collect()
+    assert f.forecast_date == dt.date(2025, 11, 19)

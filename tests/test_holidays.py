@@ -46,3 +46,22 @@ def test_calendar_from_literal_rows(spark):
     table = holiday_table(cal).collect()
     assert len(table) == 2 and table[0].holiday_date == dt.date(2025, 9, 1)
     assert holiday_dates(cal).count() == 1
+
+
+@pytest.mark.parametrize("bad", ["2025-9-5", "5 Sept 2025"])
+def test_unreadable_date_fails_whatever_uses_the_calendar(spark, bad):
+    from builders import frame, full_day
+
+    from stationcounts.plans import pipeline
+    cal = calendar_frame(spark, ("2025-09-01", bad))
+    with pytest.raises(Exception, match="not an ISO date"):
+        window_holiday_dates(cal).collect()
+    with pytest.raises(Exception, match="not an ISO date"):
+        pipeline.station_days(frame(spark, full_day(dt.date(2025, 9, 3))), cal).collect()
+
+
+def test_stored_holiday_columns_are_not_null(spark, sf001):
+    from stationcounts.plans import jobs
+    table = jobs.holiday_calendar_table(spark, sf001)
+    assert [f.nullable for f in table.schema.fields] == [False, False, False]
+    assert table.count() > 0

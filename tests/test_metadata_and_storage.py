@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from stationcounts.operators.metadata import station_meta_history, upsert_history
 from stationcounts.plans import jobs
 from stationcounts.schemas import STATION_META_SCHEMA
@@ -43,3 +45,26 @@ def test_partitioned_store_reads_back_and_prunes_months(spark, sf01):
     plan = october._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_number" in plan
     assert october.count() == plain.filter("month_number = 10").count()
+
+
+def test_foreign_table_of_the_same_name_is_kept(spark, tmp_path):
+    from stationcounts.sources.tables import materialize
+    spark.sql("CREATE TABLE foreign_rows USING parquet AS SELECT 1 AS a")
+    with pytest.raises(ValueError, match="already exists"):
+        materialize(spark, spark.range(2), str(tmp_path / "t"), "foreign_rows")
+    assert spark.table("foreign_rows").count() == 1
+    for n in (3, 2):
+        materialize(spark, spark.range(n), str(tmp_path / "t"), "own_rows", "rows")
+        assert spark.table("own_rows").count() == n
+
+
+def test_overwrite_leaves_no_old_partition_in_dynamic_mode(spark, tmp_path):
+    from stationcounts.sources.tables import materialize
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for n in (3, 1):
+            rows = spark.range(n).selectExpr("id", "id AS part")
+            stored = materialize(spark, rows, str(tmp_path / "p"), partition_by=("part",))
+            assert stored.count() == n
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

@@ -164,3 +164,30 @@ def test_backlog_split_into_bounded_batches_reads_each_file_once(spark, layout):
     assert ing.read_ingested(spark, layout).count() == 250
     log = ing.read_file_log(spark, layout).collect()
     assert len(log) == 5 and all(r.rows == 50 for r in log)
+
+
+def test_file_that_lands_between_the_streams_is_not_lost(spark, layout, monkeypatch):
+    wh = tempfile.mkdtemp(prefix="wh-test-")
+    cal, folder = calendar_frame(spark), layout.feed_root
+    write_file(folder, sep("d04_a"), full_day(WED))
+    await_all, calls = ing.await_all, []
+
+    def late_file(queries):
+        await_all(queries)
+        if not calls:
+            write_file(folder, sep("d04_b"), full_day(dt.date(2025, 9, 4)))
+        calls.append(1)
+
+    monkeypatch.setattr(ing, "await_all", late_file)
+    refresh.refresh_station_days(spark, folder, cal, wh)
+    days = refresh.refresh_station_days(spark, folder, cal, wh)
+    assert days.count() == 2
+
+
+def test_changed_calendar_is_noticed(spark, layout):
+    wh = tempfile.mkdtemp(prefix="wh-test-")
+    write_file(layout.feed_root, sep("d04_a"), full_day(WED))
+    for dates, n in ((["2025-09-01"], 1), (["2025-09-01", str(WED)], 0), (["2025-09-01"], 1)):
+        days = refresh.refresh_station_days(spark, layout.feed_root,
+                                            calendar_frame(spark, dates), wh)
+        assert days.count() == n
