@@ -1,6 +1,6 @@
 """Removal of long strings that an earlier document already holds, by suffix sorting.
 
-Equal strings of ``width`` bytes hold the same 12-byte pieces, and so the same one with the
+Equal strings of ``width`` bytes hold the same 11-byte pieces, and so the same one with the
 smallest hash. Each document is cut into stretches of strings that share this piece, and the
 stretches are dealt out by it: all copies of a string meet in one bucket, and each bucket is
 sorted on its own. Stretches whose piece stands in one document only are left out, and equal
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stationcounts.llm.common import map_slices, read_columns
 
-PIECE = 12
+PIECE = 11
 #: Bytes of text that are cut at once, and bytes of the corpus for each bucket.
 CUT_BYTES, BUCKET_BYTES = 3 << 20, 4 << 20
 MIX = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
