@@ -6,24 +6,32 @@ then rolled up, so no step needs a distinct count over the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcounts.functions import text as tx
 from stationcounts.functions import time as tf
 from stationcounts.profile import DEFAULT_PROFILE, STATION_KEY, Profile
 from stationcounts.schemas import READING_COLUMNS
+from stationcounts.session import checkpoint_root
 
 
 def duplicate_readings(valid_full: DataFrame) -> DataFrame:
-    """Station timestamps delivered on two or more valid rows, and whether copies agree."""
-    out = valid_full.groupBy("station", "timestamp").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("total_flow").alias("distinct_flows"),
-        F.count_distinct("source_file").alias("files"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
+    """Station timestamps delivered on two or more valid rows, and whether copies agree.
+
+    Rows are first grouped by flow and file as well, so that the distinct values of a timestamp
+    are counted among its few groups, without expanding every row once per distinct count.
+    """
+    versions = valid_full.groupBy("station", "timestamp", "total_flow", "source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"))
+    out = versions.groupBy("station", "timestamp").agg(
+        F.sum("rows").alias("copies"),
+        F.size(F.collect_set("total_flow")).cast("long").alias("distinct_flows"),
+        F.size(F.collect_set("source_file")).cast("long").alias("files"),
+        F.min("first_landed").alias("first_landed_at"),
+        F.max("last_landed").alias("last_landed_at"))
     return out.filter(F.col("copies") >= 2)
 
 
@@ -41,34 +49,25 @@ def off_grid_readings(valid_full: DataFrame, profile: Profile = DEFAULT_PROFILE)
 def missing_slots(eligible: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Grid slots of each eligible station-day (station alone) without a reading.
 
-    Only on-grid readings fill a slot, so each station-day is reduced to its distinct
-    filled slot numbers (at most one row per slot, whatever the raw row count) and walked in
-    order: the runs between consecutive filled slots, before the first and after the last
-    are emitted. The work grows with the readings and the gaps, not with every possible
-    slot, and no window partition holds more than a day of slots.
+    One hash aggregation marks the filled slots of a station-day in a few 64-bit words, however
+    many rows it has; the slots whose bit is missing are listed. Off-grid readings fill none.
     """
-    n = profile.readings_per_day
-    step = profile.interval_minutes
+    n, step = profile.readings_per_day, profile.interval_minutes
     offset = F.pmod(tf.minute_of_day("timestamp") - profile.day_start_minute, F.lit(1440))
-    on = eligible.filter(tf.on_grid("timestamp", profile)).select(
-        "station", "service_date", (offset / step).cast("int").alias("idx")).distinct()
-    w = Window.partitionBy("station", "service_date").orderBy("idx")
-    runs = on.select(
-        "station", "service_date", "idx",
-        F.coalesce(F.lag("idx").over(w), F.lit(-1)).alias("prev"),
-        F.lead("idx").over(w).alias("next"))
-    before = runs.filter(F.col("idx") - F.col("prev") > 1).select(
-        "station", "service_date", F.col("prev") + 1, F.col("idx") - 1)
-    after = runs.filter(F.col("next").isNull() & (F.col("idx") < n - 1)).select(
-        "station", "service_date", F.col("idx") + 1, F.lit(n - 1))
-    empty = eligible.groupBy("station", "service_date").agg(
-        F.max(tf.on_grid("timestamp", profile)).alias("any_on")).filter(~F.col("any_on")).select(
-        "station", "service_date", F.lit(0), F.lit(n - 1))
-    spans = before.toDF("station", "service_date", "lo", "hi").unionByName(
-        after.toDF("station", "service_date", "lo", "hi")).unionByName(
-        empty.toDF("station", "service_date", "lo", "hi"))
-    gaps = spans.select("station", "service_date",
-                        F.explode(F.sequence("lo", "hi")).alias("i"))
+    rows = eligible.select(
+        "station", "service_date",
+        F.when(tf.on_grid("timestamp", profile), (offset / step).cast("int")).alias("filled"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("filled") % 64)
+    words = [F.coalesce(F.bit_or(F.when(F.floor(F.col("filled") / 64) == k, bit)),
+                        F.lit(0).cast("long")).alias(f"word_{k}") for k in range(-(-n // 64))]
+    days = rows.groupBy("station", "service_date").agg(*words)
+
+    def open_slots(k: int) -> Column:
+        slots = F.sequence(F.lit(64 * k), F.lit(min(n, 64 * k + 64) - 1))
+        return F.filter(slots, lambda i: F.getbit(F.col(f"word_{k}"), i - 64 * k) == 0)
+
+    gaps = days.select("station", "service_date",
+                       F.explode(F.concat(*map(open_slots, range(len(words))))).alias("i"))
     slot = tf.add_minutes(tf.day_start("service_date", profile), F.col("i") * step)
     return gaps.select("station", "service_date", slot.alias("slot")).select(
         "station", "service_date", "slot",
@@ -181,9 +180,13 @@ def second_deliveries(readings: DataFrame, profile: Profile = DEFAULT_PROFILE) -
     NULL, lists element by element) and counted per side; the files hold the same readings
     exactly when every group has equal counts. Identical copies collapse in the map-side
     partial aggregate, so a large group of copies costs one row per task.
+
+    The list of files is checkpointed, since both sides of every pair start from it: the
+    readings are scanned once for that list and once for the contents.
     """
+    checkpoint_root(readings.sparkSession)
     files = per_file(readings, profile).select(
-        "source_file", "rows", "landed_at", tx.file_name("source_file").alias("name"))
+        "source_file", "rows", "landed_at", tx.file_name("source_file").alias("name")).checkpoint()
     seconds = files.filter(tx.is_second_delivery("source_file")).select(
         F.col("source_file"), F.col("rows").alias("second_rows"),
         F.col("landed_at").alias("second_landed"),

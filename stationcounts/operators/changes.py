@@ -3,7 +3,7 @@ the time at which each station-day became complete."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcounts.functions import time as tf
@@ -22,26 +22,58 @@ from stationcounts.session import checkpoint_root
 DAY_KEY = ["service_date", *STATION_KEY]
 
 
-def station_days_changes(before: DataFrame, after: DataFrame,
+def station_day_versions(eligible_full: DataFrame, cutoff: str,
                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Keys added, removed or changed between two versions of the station-days."""
-    values = [c for c in station_day_columns(profile) if c not in DAY_KEY]
-    b = before.select(*DAY_KEY, *values, F.lit(True).alias("_in"))
-    a = after.select(*DAY_KEY, *values, F.lit(True).alias("_in"))
-    joined = b.alias("b").join(a.alias("a"), null_safe_on("b", "a", DAY_KEY), "full_outer")
-    same = None
-    for c in values:
-        eq = F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
-        same = eq if same is None else same & eq
-    change = (F.when(F.col("b._in").isNull(), F.lit("added"))
-              .when(F.col("a._in").isNull(), F.lit("removed"))
-              .when(~same, F.lit("changed")))
-    out = joined.select(
-        *[F.coalesce(F.col(f"b.{k}"), F.col(f"a.{k}")).alias(k) for k in DAY_KEY],
-        change.alias("change"),
+    """Complete station-days ``before`` (files landed before ``cutoff``) and ``after`` (all files).
+
+    One scan and one rollup make both: each timestamp carries its measures over all rows and over
+    the early ones, and is counted for the versions that hold it. ``late`` tells whether rows of
+    the day landed at the cutoff or later.
+    """
+    early = F.coalesce(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+
+    def measures(version: str, among) -> Column:
+        def of(name: str) -> Column:
+            return F.when(among, F.col(name))
+
+        return F.struct(
+            F.lit(version).alias("version"),
+            F.sum(of("total_flow")).alias("flow"),
+            F.sum(of("samples")).alias("samples"),
+            F.sum(of("percent_observed")).alias("pct_sum"),
+            F.count(of("percent_observed")).alias("pct_n"),
+            F.min(of("percent_observed")).alias("pct_min"),
+            F.count_if(among).alias("rows")).alias(version)
+
+    level1 = eligible_full.groupBy(*STATION_KEY, "timestamp").agg(
+        measures("before", early), measures("after", F.lit(True)))
+    level1 = level1.select(
+        *STATION_KEY, "timestamp",
+        (F.col("after.rows") > F.col("before.rows")).alias("late"),
+        F.inline(F.array("before", "after"))).filter("rows > 0")
+    late = Measure("late", F.col("late"), "max")
+    return complete_days(days_from_timestamps(level1, profile, measures=(late,), by=("version",)),
+                         profile)
+
+
+def station_days_changes(versions: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Keys added, removed or changed between the two ``station_day_versions``.
+
+    Only a day with late rows can be ``changed``; sums of the others may differ in their last
+    digits, as the order of adding varies.
+    """
+    day = F.struct(*[c for c in station_day_columns(profile) if c not in DAY_KEY])
+    both = versions.groupBy(*DAY_KEY).agg(
+        F.max(F.when(F.col("version") == "before", day)).alias("b"),
+        F.max(F.when(F.col("version") == "after", day)).alias("a"),
+        F.max("late").alias("late"))
+    change = (F.when(F.col("b").isNull(), F.lit("added"))
+              .when(F.col("a").isNull(), F.lit("removed"))
+              .when(F.col("late") & ~F.col("b").eqNullSafe(F.col("a")), F.lit("changed")))
+    return both.select(
+        *DAY_KEY, change.alias("change"),
         F.col("b.count_day").alias("count_day_before"),
-        F.col("a.count_day").alias("count_day_after"))
-    return out.filter(F.col("change").isNotNull())
+        F.col("a.count_day").alias("count_day_after")).filter(F.col("change").isNotNull())
 
 
 def summary_merge(spark: SparkSession, stored_path: str, changes: DataFrame,

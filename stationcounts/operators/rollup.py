@@ -119,13 +119,15 @@ def candidate_station_days(eligible: DataFrame, profile: Profile = DEFAULT_PROFI
 
 def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE,
                          extra: tuple[str, ...] = (),
-                         measures: tuple[Measure, ...] = ()) -> DataFrame:
+                         measures: tuple[Measure, ...] = (),
+                         by: tuple[str, ...] = ()) -> DataFrame:
     """Level 2: station-day rows from per-timestamp rows (as made by ``per_timestamp``).
 
     ``extra`` names additional per-day aggregates to keep after the published columns:
     ``off_grid`` counts timestamps off the reading grid; ``hourly`` adds the flow and samples
     of each clock hour (``hour_flow_0`` ... ``hour_samples_23``, a fixed-width pivot).
-    ``measures`` (also given to ``per_timestamp``) are folded into the day and kept last.
+    ``measures`` (also given to ``per_timestamp``) are folded into the day and kept next.
+    ``by`` names columns of ``level1`` that tell versions of one station-day apart; kept last.
     """
     level1 = level1.withColumns({
         "service_date": tf.service_date("timestamp", profile),
@@ -141,8 +143,8 @@ def days_from_timestamps(level1: DataFrame, profile: Profile = DEFAULT_PROFILE,
         aggs += hourly_sums()
         kept += [f"hour_{m}_{h}" for h in range(24) for m in ("flow", "samples")]
     aggs += [m.day() for m in measures]
-    kept += [m.name for m in measures]
-    days = level1.groupBy("service_date", *STATION_KEY).agg(*aggs)
+    kept += [*[m.name for m in measures], *by]
+    days = level1.groupBy("service_date", *STATION_KEY, *by).agg(*aggs)
     days = days.withColumns(tf.calendar_fields("service_date"))
     return days.select(*station_day_columns(profile), *kept)
 

@@ -27,7 +27,7 @@ from stationcounts.operators import (
 from stationcounts.plans import pipeline
 from stationcounts.profile import DEFAULT_PROFILE, Profile
 from stationcounts.schemas import READING_COLUMNS
-from stationcounts.session import scratch_dir
+from stationcounts.session import checkpoint_root, scratch_dir
 from stationcounts.sources import holidays as hol
 from stationcounts.sources.readings import (
     ingested_rows,
@@ -206,10 +206,6 @@ def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reports on station-days and the summary --------------------------------------------
 
-def _summary_from(days: DataFrame, profile: Profile) -> DataFrame:
-    return summary.station_summary(days, profile)
-
-
 def period_station_days(spark: SparkSession, tables_dir: str,
                         profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Station-days in long form: one row per day and period."""
@@ -220,7 +216,7 @@ def district_summary(spark: SparkSession, tables_dir: str,
                      profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Total typical volume per district and lane type, for the day and each period."""
     days = _station_days(spark, tables_dir, profile)
-    return analytics.district_summary(_summary_from(days, profile), profile)
+    return analytics.district_summary(summary.station_summary(days, profile), profile)
 
 
 def district_daily_totals(spark: SparkSession, tables_dir: str,
@@ -233,14 +229,14 @@ def period_shares(spark: SparkSession, tables_dir: str,
                   profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Share of the typical daily count that falls in each period."""
     days = _station_days(spark, tables_dir, profile)
-    return analytics.period_shares(_summary_from(days, profile), profile)
+    return analytics.period_shares(summary.station_summary(days, profile), profile)
 
 
 def top_stations_by_period(spark: SparkSession, tables_dir: str,
                            profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The ten busiest summary stations for the day and each period."""
     days = _station_days(spark, tables_dir, profile)
-    return analytics.top_stations_by_period(_summary_from(days, profile), profile)
+    return analytics.top_stations_by_period(summary.station_summary(days, profile), profile)
 
 
 def day_over_day_change(spark: SparkSession, tables_dir: str,
@@ -270,14 +266,15 @@ def anomalous_station_days(spark: SparkSession, tables_dir: str,
 def holiday_vs_typical(spark: SparkSession, tables_dir: str,
                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Complete holiday weekdays against the typical weekday count. One rollup over every
-    service date serves both sides: holidays are kept by a semi join, the typical days by
-    the usual anti join, both against the bounded window holiday list."""
+    service date, checkpointed as station-days, serves both sides: holidays are kept by a semi
+    join, the typical days by the usual anti join with the bounded window holiday list."""
+    checkpoint_root(spark)
     readings, calendar = _inputs(spark, tables_dir)
     all_days = pipeline.station_days(readings, calendar, profile, weekdays_only=False,
                                      exclude_holiday_dates=False)
-    weekdays = all_days.filter(tf.is_weekday("service_date", profile))
+    weekdays = all_days.filter(tf.is_weekday("service_date", profile)).checkpoint()
     holiday_days = cal.only_holidays(weekdays, calendar, profile)
-    typical = _summary_from(cal.exclude_holidays(weekdays, calendar, profile), profile)
+    typical = summary.station_summary(cal.exclude_holidays(weekdays, calendar, profile), profile)
     names = calendar.select(hol.parse_iso_date("holiday_date").alias("service_date"),
                             "holiday_name").groupBy("service_date").agg(
         F.array_sort(F.collect_set("holiday_name")).alias("holiday_names"))
@@ -418,7 +415,7 @@ def summary_with_location(spark: SparkSession, tables_dir: str,
     """The station summary with the latest location and cleaned name."""
     days = _station_days(spark, tables_dir, profile)
     current = metadata.station_meta_current(read_station_meta(spark, tables_dir))
-    return metadata.summary_with_location(_summary_from(days, profile), current)
+    return metadata.summary_with_location(summary.station_summary(days, profile), current)
 
 
 def corridor_profile(spark: SparkSession, tables_dir: str,
@@ -453,30 +450,29 @@ def approx_daily_coverage(spark: SparkSession, tables_dir: str,
 REFRESH_CUTOFF = "2025-10-15 00:00:00"
 
 
-def _landed_before(readings: DataFrame, cutoff: str) -> DataFrame:
-    return readings.filter(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+def _versions(spark, tables_dir, profile, cutoff):
+    readings, calendar = _inputs(spark, tables_dir)
+    return changes.station_day_versions(_eligible_full(readings, calendar, profile), cutoff,
+                                        profile)
 
 
 def station_days_changes(spark: SparkSession, tables_dir: str,
                          profile: Profile = DEFAULT_PROFILE,
                          cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Station-days added, removed or changed by the files that landed after ``cutoff``."""
-    readings, calendar = _inputs(spark, tables_dir)
-    before = pipeline.station_days(_landed_before(readings, cutoff), calendar, profile)
-    after = pipeline.station_days(readings, calendar, profile)
-    return changes.station_days_changes(before, after, profile)
+    return changes.station_days_changes(_versions(spark, tables_dir, profile, cutoff), profile)
 
 
 def summary_merge(spark: SparkSession, tables_dir: str, profile: Profile = DEFAULT_PROFILE,
                   cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Store the summary as of ``cutoff``, then merge in only the keys later files touched."""
-    readings, calendar = _inputs(spark, tables_dir)
-    before = pipeline.station_days(_landed_before(readings, cutoff), calendar, profile)
-    after = pipeline.station_days(readings, calendar, profile)
+    checkpoint_root(spark)
+    versions = _versions(spark, tables_dir, profile, cutoff).checkpoint()
     path = scratch_dir(spark, "station_summary")
+    before = versions.filter("version = 'before'")
     materialize(spark, summary.station_summary(before, profile), path)
-    delta = changes.station_days_changes(before, after, profile)
-    return changes.summary_merge(spark, path, delta, after, profile)
+    return changes.summary_merge(spark, path, changes.station_days_changes(versions, profile),
+                                 versions.filter("version = 'after'"), profile)
 
 
 def day_completion_times(spark: SparkSession, tables_dir: str,

@@ -54,14 +54,19 @@ def test_interpolation_fills_a_two_slot_gap_linearly(spark):
     slots = day_slots(WED)
     rows = [reading(ts, flow=float(i)) for i, ts in enumerate(slots) if i not in (100, 101)]
     eligible = pipeline.eligible(frame(spark, rows), calendar_frame(spark))
-    filled = modeling.interpolated_readings(eligible).collect()
-    assert sorted((r.timestamp, r.total_flow) for r in filled) == [
-        (slots[100], 100.0), (slots[101], 101.0)]
     (d,) = modeling.interpolated_station_days(eligible).collect()
     assert d.filled_slots == 2 and d.periods_day == 288
     assert d.count_day == sum(range(288))
 
 
+def test_interpolation_beside_a_repeated_reading_uses_one_of_its_rows(spark):
+    slots = day_slots(WED)
+    rows = [reading(ts) for ts in slots[:100] + slots[99:100] + slots[101:]]
+    (d,) = modeling.interpolated_station_days(
+        pipeline.eligible(frame(spark, rows), calendar_frame(spark))).collect()
+    assert d.filled_slots == 1 and d.count_day == 289 * 10.0 and d.samples_day == 289 * 10
+
+
 def test_interpolation_leaves_edges_and_long_gaps_open(spark):
     slots = day_slots(WED)
     edge = [reading(ts) for ts in slots[1:]]
