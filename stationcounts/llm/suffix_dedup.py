@@ -3,7 +3,9 @@
 Equal strings of ``width`` bytes hold the same 11-byte pieces, and so the same one with the
 smallest hash. Each document is cut into stretches of strings that share this piece, and the
 stretches are dealt out by it: all copies of a string meet in one bucket, and each bucket is
-sorted on its own. Stretches whose piece stands in one document only are left out, and equal
+sorted on its own. Pieces that many documents hold rank last, so a frequent phrase draws only
+the strings inside longer common passages to its bucket; of these, documents that are cut
+together send one copy. Stretches whose piece stands in one document only are left out, and equal
 stretches are sorted once, if at all: only those that share a longer piece with a different one.
 
 Suffixes are sorted by a difference cover: triples at two of every three places are sorted and
@@ -30,6 +32,10 @@ MIX = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0
 #: Bits of a piece's hash that tell pieces of one bucket apart; a mix-up only costs time.
 TAG = np.uint64(0xFFFFFF)
 NO_ID = -(1 << 63)
+#: Documents sampled to find common pieces, the number of them that makes a piece common, and
+#: the slots that pieces are told apart by. None of these changes a result.
+SAMPLE, COMMON, SLOTS = 4000, 20, 1 << 22
+TOP = np.uint64(1 << 63)
 
 
 def words_at(text: np.ndarray) -> np.ndarray:
@@ -51,9 +57,16 @@ def piece_hashes(word: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def smallest_pieces(text: np.ndarray, width: int) -> np.ndarray:
-    """The smallest hash of a piece in the ``width`` bytes from each place."""
+def slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int32)
+
+
+def smallest_pieces(text: np.ndarray, width: int, common: np.ndarray) -> np.ndarray:
+    """The smallest hash of a piece in the ``width`` bytes from each place, common ones last."""
     least = piece_hashes(words_at(text))
+    late = common[slots(least)]
+    least &= ~TOP
+    least[late] |= TOP
     span, size = width - PIECE + 1, 1
     while size < span:
         step = min(size, span - size)
@@ -68,14 +81,35 @@ def places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
-def cut(docs: list[tuple[int, int, bytes]], width: int, buckets: int) -> list[tuple[int, bytes]]:
-    """Packed stretches for each bucket from (doc_id, offset, text) pieces of documents."""
+def copies_within(text: bytes, start: np.ndarray, size: np.ndarray, key: np.ndarray,
+                  ids: np.ndarray) -> np.ndarray:
+    """Which stretches equal one of a smaller doc_id among those given."""
+    _, group, count = np.unique(key ^ size.astype(np.uint64) * MIX[1], return_inverse=True,
+                                return_counts=True)
+    several = np.flatnonzero(count[group] > 1)
+    known: dict[bytes, int] = {}
+    which = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip(
+        start[several].tolist(), (start + size)[several].tolist())], np.int64)
+    first = np.full(len(known), np.iinfo(np.int64).max)
+    np.minimum.at(first, which, ids[several])
+    copied = np.zeros(len(start), bool)
+    copied[several] = first[which] < ids[several]
+    return copied
+
+
+def cut(docs: list[tuple[int, int, bytes]], width: int, buckets: int,
+        common: np.ndarray) -> list[tuple[int, bytes]]:
+    """Packed stretches for each bucket from (doc_id, offset, text) pieces of documents.
+
+    Copies found among the documents themselves need no bucket: their ranges are packed under a
+    number from ``buckets`` on.
+    """
     text = np.frombuffer(b"".join(t for _, _, t in docs), np.uint8)
     if len(text) < width:
         return []
     sizes = np.array([len(t) for _, _, t in docs])
     doc = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
-    least = smallest_pieces(text, width)
+    least = smallest_pieces(text, width, common)
     doc, whole = doc[:len(least)], doc[:len(least)] == doc[width - 1:]
     new = np.concatenate(([True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
                           | (whole[1:] != whole[:-1])))
@@ -83,15 +117,26 @@ def cut(docs: list[tuple[int, int, bytes]], width: int, buckets: int) -> list[tu
     count = np.diff(np.append(start, len(least)))
     start, count = start[whole[start]], count[whole[start]]
     key = least[start] * MIX[0]
-    bucket = ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    start, count, key, bucket = start[order], count[order], key[order], bucket[order]
     ids = np.array([i for i, _, _ in docs])[doc[start]]
     offset = start - (np.cumsum(sizes) - sizes)[doc[start]] + np.array(
         [o for _, o, _ in docs])[doc[start]]
-    edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
     pack = zstandard.ZstdCompressor(level=6).compress
     out = []
+
+    copied = copies_within(text.tobytes(), start, count + width - 1, key, ids)
+    if copied.any():
+        at, end = start[copied], (start + count)[copied]
+        new = np.concatenate(([True], at[1:] != end[:-1]))  # neighbours make one range
+        last = np.append(new[1:], True)
+        ranges = (ids[copied][new], offset[copied][new],
+                  (offset + count)[copied][last] + width - 1)
+        out.append((buckets + int(key[0]) % buckets, pack(b"".join(map(to_planes, ranges)))))
+    bucket = ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    order = order[~copied[order]]
+    start, count, key, bucket = start[order], count[order], key[order], bucket[order]
+    ids, offset = ids[order], offset[order]
+    edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
         body = text[places(start[a:b], count[a:b] + width - 1)]
         columns = (key[a:b] & TAG, ids[a:b], offset[a:b], count[a:b])
@@ -262,6 +307,31 @@ def copied_ranges(packs: list[bytes], width: int) -> tuple[np.ndarray, np.ndarra
     return doc[row[new]], place[new], place[np.append(new[1:], True)] + width
 
 
+def unpack_ranges(packs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """doc_id, start and end of the ranges that ``cut`` found itself."""
+    columns = []
+    for raw in map(zstandard.decompress, packs):
+        n = len(raw) // 24
+        columns.append([from_planes(raw, 8 * n * k, n) for k in range(3)])
+    return tuple(map(np.concatenate, zip(*columns)))
+
+
+def common_pieces(docs: DataFrame, rows: int, width: int) -> np.ndarray:
+    """Slots of the pieces that at least COMMON of about SAMPLE documents are dealt out by."""
+    def run(texts):
+        found = [np.unique(slots(smallest_pieces(np.frombuffer(t, np.uint8), width, none)))
+                 for t in texts if len(t) >= width]
+        return [np.concatenate(found) if found else []]
+
+    none = np.zeros(SLOTS, bool)
+    sample = docs.sample(min(1.0, SAMPLE / max(rows, 1)), seed=1)
+    counts = map_slices(sample.select(F.coalesce("text", F.lit("")).cast("binary")), run,
+                        "slot int").groupBy("slot").count().where(F.col("count") >= COMMON)
+    common = none.copy()
+    common[counts.select("slot").toArrow()["slot"].to_numpy()] = True
+    return common
+
+
 def copied_spans(docs: DataFrame, width: int = 50) -> DataFrame:
     """doc_id, start and end (in bytes) of ranges that copy a document with a smaller doc_id.
 
@@ -269,8 +339,9 @@ def copied_spans(docs: DataFrame, width: int = 50) -> DataFrame:
     """
     if width < PIECE + 8:
         raise ValueError(f"width must be at least {PIECE + 8}")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 8 + total // BUCKET_BYTES
+    total, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    buckets = 8 + (total or 0) // BUCKET_BYTES
+    common = common_pieces(docs, rows, width)
 
     def run(ids, texts):
         out, held, size = [], [], 0
@@ -280,9 +351,9 @@ def copied_spans(docs: DataFrame, width: int = 50) -> DataFrame:
                 held.append((doc, at, part))
                 size += len(part)
                 if size >= CUT_BYTES:
-                    out += cut(held, width, buckets)
+                    out += cut(held, width, buckets, common)
                     held, size = [], 0
-        out += cut(held, width, buckets)
+        out += cut(held, width, buckets, common)
         return tuple(zip(*out)) or ([], [])
 
     packs = map_slices(docs.select(
@@ -291,7 +362,9 @@ def copied_spans(docs: DataFrame, width: int = 50) -> DataFrame:
         "bucket long, pack binary", rows=1024)
 
     def sort(table: pa.Table) -> pa.Table:
-        doc, start, end = copied_ranges(table["pack"].to_pylist(), width)
+        packs = table["pack"].to_pylist()
+        doc, start, end = (unpack_ranges(packs) if table["bucket"][0].as_py() >= buckets
+                           else copied_ranges(packs, width))
         return pa.table({"doc_id": doc, "start": start, "end": end})
 
     return packs.groupBy("bucket").applyInArrow(sort, "doc_id long, start long, end long")
