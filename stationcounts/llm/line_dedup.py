@@ -1,8 +1,9 @@
 """Removal of lines and sentences that an earlier document already holds.
 
-A unit is a line, cut further at the ends of sentences, so that a passage is found wherever it
-stands in a line. Units are normalised to lower-case words and hashed. Short units repeat by
-chance; theirs is a hash of the unit together with the one before it.
+Lines and the sentences inside them are normalised to lower-case words and hashed. A line that
+repeats as a whole goes, whatever its length. Sentences find a passage that stands inside another
+line. Short sentences repeat by chance, so theirs is a hash of the sentence together with the one
+before it.
 """
 
 from __future__ import annotations
@@ -11,25 +12,33 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+import zstandard
 from xxhash import xxh128_digest
 
 from stationcounts.llm.common import join_groups, map_slices, read_columns
 
-UNIT = re.compile(r"[^\n]*?[.!?]+(?=\s)[^\S\n]*\n?|[^\n]*\n|[^\n]+\Z")
+LINE = re.compile(r"[^\n]*\n|[^\n]+\Z")
+SENTENCE = re.compile(r"[^\n]*?[.!?]+(?=\s)[^\S\n]*\n?|[^\n]*\n|[^\n]+\Z")
 WORD = re.compile(r"\w+")
-#: Words from which a unit counts as repeated without regard to the unit before it.
+#: Words from which a sentence counts as repeated without regard to the sentence before it.
 ENOUGH_WORDS = 8
 
 
 def hashed_units(text: str | None) -> list[tuple[bytes, int, int]]:
-    """Digest, start and end of every unit with words; together the units cover the text."""
+    """Digest, start and end of every line with words, and of its sentences if it has several."""
+    text = text or ""
     found, before = [], ""
-    for unit in UNIT.finditer(text or ""):
-        words = WORD.findall(unit[0].lower())
-        if words:
+    for line in LINE.finditer(text):
+        sentences = [(words, *part.span()) for part in SENTENCE.finditer(text, *line.span())
+                     if (words := WORD.findall(part[0].lower()))]
+        if sentences:
+            whole = " ".join(word for words, _, _ in sentences for word in words)
+            found.append((xxh128_digest(whole.encode()), *line.span()))
+        for words, start, end in sentences:
             own = " ".join(words)
-            key = own if len(words) >= ENOUGH_WORDS else f"{before}\n{own}"
-            found.append((xxh128_digest(key.encode()), *unit.span()))
+            if len(sentences) > 1:
+                key = own if len(words) >= ENOUGH_WORDS else f"{before}\n{own}"
+                found.append((xxh128_digest(key.encode()), start, end))
             before = own
     return found
 
@@ -58,24 +67,32 @@ def remove_repeated_units(docs: DataFrame) -> DataFrame:
     the same spans; a row repeated in full counts as one document. Other columns are ignored.
     """
     spans = repeated_units(docs).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
+        F.collect_set(F.struct("start", "end")).alias("removed"))
     spans = spans.withColumnRenamed("doc_id", "_id")
-    source = docs.select("doc_id", "text")
+    # Texts cross the join compressed, which takes less than half the shuffle space.
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    source = map_slices(
+        docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary")),
+        lambda ids, texts: (ids, [zstandard.compress(t, 6) for t in texts]),
+        f"doc_id {kind}, text binary")
     marked = source.join(spans, source["doc_id"].eqNullSafe(spans["_id"]), "left").drop("_id")
 
-    def run(ids, texts, removed):
-        kept, sizes = [], []
-        for text, gone in zip(texts, removed):
-            parts, at = [], 0
-            for span in gone or []:
-                parts.append((text or "")[at:span["start"]])
-                at = max(at, span["end"])
-            kept.append("".join([*parts, (text or "")[at:]]))
-            sizes.append(len(text or "") - len(kept[-1]))
-        return ids, kept, [gone or [] for gone in removed], sizes
+    def run(ids, packs, removed):
+        kept, spans, sizes = [], [], []
+        for pack, found in zip(packs, removed):
+            text, parts, gone, at = zstandard.decompress(pack).decode(), [], [], 0
+            for span in sorted(found or [], key=lambda s: (s["start"], -s["end"])):
+                if span["end"] > at:  # else a sentence of a line that goes as a whole
+                    parts.append(text[at:span["start"]])
+                    gone.append(span)
+                    at = span["end"]
+            kept.append("".join([*parts, text[at:]]))
+            spans.append(gone)
+            sizes.append(len(text) - len(kept[-1]))
+        return ids, kept, spans, sizes
 
     return map_slices(marked, run,
-                      f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, "
+                      f"doc_id {kind}, text string, "
                       "removed array<struct<start: long, end: long>>, n_removed long")
 
 
