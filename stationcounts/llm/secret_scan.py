@@ -19,10 +19,11 @@ ASSIGN = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A value after a credential's name or after the user in a URL.
+#: A value after a credential's name or after the user in a URL, which may be empty. Blanks and
+#: users of any length are matched without backtracking, so long runs of them stay cheap.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api_?key|credentials?)["']?\s{0,8}"""
-    r"""(?:[:=]|=>|:=)\s{0,8}["']?([^\s"'<>,;]{6,})|://[^\s/:@]{1,64}:([^\s/@]{6,})@""",
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api_?key|credentials?)["']?\s*+"""
+    r"""(?:[:=]|=>|:=)\s*+["']?([^\s"'<>,;]{6,})|://[^\s/:@]*+:([^\s/@]{6,}+)@""",
     re.IGNORECASE | re.ASCII)
 HINTS = ("passw", "passp", "passc", "pwd", "secret", "token", "apikey", "api_key", "credential")
 KINDS = ("assign", "access", "hex", "password")
