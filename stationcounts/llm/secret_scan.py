@@ -1,18 +1,22 @@
 """Secret scan: patterns, and the guess cost of values in a credential context.
 
 The guess cost of a value is the least work that cuts it into common words, dates, repeats,
-keyboard walks and spans tried by brute force. It tells a real password from a placeholder.
+keyboard walks and spans tried by brute force. It tells a real password from a placeholder. The
+common words are those of the corpus itself, besides a few that are typical of placeholders.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
+from collections.abc import Iterable
 from math import log2
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationcounts.llm.common import map_slices, read_columns
+from stationcounts.llm.common import map_slices, read_columns, stage
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -36,6 +40,10 @@ COMMON = (
     "june july august october november december your here value none null true false string "
     "enter insert replace change this that the and with pass word key api my new old temp demo "
     "sample dummy fake redacted removed hidden required missing invalid unknown empty").split()
+#: Corpus words that count as common; the rarest of them costs 15 bits.
+DICTIONARY_WORDS = 2 ** 15
+#: Shorter words turn up in random strings by chance.
+WORD = re.compile(r"[^\W\d_]{3,}")
 KEYBOARD = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?[01]?\d(?:[-./]?[0-3]?\d)?)?|"
                   r"[0-3]?\d[-./]?[01]?\d[-./]?(?:19|20)\d\d", re.ASCII)
@@ -48,14 +56,27 @@ def _walks() -> set[str]:
     return {pair for row in KEYBOARD for a, b in zip(row, row[1:]) for pair in (a + b, b + a)}
 
 
+def word_ranks(words: Iterable[str]) -> dict[str, int]:
+    """Rank of each word, COMMON and ``words`` side by side; 0 for other beginnings of words."""
+    ranks = {word: rank for rank, word in enumerate(COMMON, 2)}
+    for rank, word in enumerate(words, 2):
+        ranks[word] = min(rank, ranks.get(word, rank))
+    for word in list(ranks):
+        for end in range(1, len(word)):
+            ranks.setdefault(word[:end], 0)
+    return ranks
+
+
 WALKS = _walks()
-RANKS = {word: rank for rank, word in enumerate(COMMON, 2)}
+RANKS = word_ranks([])
 
 
 def guess_bits(value: str, ranks: dict[str, int] = RANKS) -> float:
-    """Binary logarithm of the guesses that the cheapest segmentation of ``value`` needs."""
+    """Binary logarithm of the guesses that the cheapest segmentation of ``value`` needs.
+
+    ``ranks`` comes from word_ranks.
+    """
     low, n = value.lower(), len(value)
-    longest = max(map(len, ranks), default=0)
     best = [0.0] + [float("inf")] * n
 
     def offer(start: int, end: int, bits: float) -> None:
@@ -65,8 +86,11 @@ def guess_bits(value: str, ranks: dict[str, int] = RANKS) -> float:
     for i in range(n):
         char = value[i]
         offer(i, i + 1, log2(10) if char.isdigit() else log2(26) if char.islower() else log2(60))
-        for end in range(i + 2, min(n, i + longest) + 1):
-            if rank := ranks.get(low[i:end]):
+        for end in range(i + 1, n + 1):
+            rank = ranks.get(low[i:end])
+            if rank is None:  # no word begins like this
+                break
+            if rank:
                 offer(i, end, log2(rank) + (value[i:end] != low[i:end]))
         if (date := DATE.match(value, i)) and date.end() - i >= 4:
             offer(i, date.end(), DATE_BITS)
@@ -85,7 +109,13 @@ def guess_bits(value: str, ranks: dict[str, int] = RANKS) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def has_context(text: str) -> bool:
+    """Whether ASSIGN or CONTEXT can match at all."""
+    low = text.lower()
+    return "://" in text or any(hint in low for hint in HINTS)
+
+
+def find_secrets(text: str | None, ranks: dict[str, int] = RANKS) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in code points, by start and then kind.
 
     The kinds of one place may overlap. An assignment counts with a value of six characters or
@@ -94,24 +124,55 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     spans = [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    low = text.lower()
-    if "://" in text or any(hint in low for hint in HINTS):
+    if has_context(text):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         for m in CONTEXT.finditer(text):
-            if guess_bits(m[m.lastindex]) >= STRONG_BITS:
+            if guess_bits(m[m.lastindex], ranks) >= STRONG_BITS:
                 spans.append(("password", *m.span(m.lastindex)))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``size`` words that most texts hold, most common first.
+
+    Values in a credential context do not count, and a word of a single text is not common: a
+    leaked password must not become a word.
+    """
+    def run(texts):
+        counts = Counter()
+        for text in filter(None, texts):
+            if has_context(text):
+                text = CONTEXT.sub(" ", text)
+            counts.update(set(WORD.findall(text.lower())))
+        return list(counts), list(counts.values())
+
+    words = map_slices(docs.select("text"), run, "word string, texts long")
+    words = stage(words.groupBy("word").agg(F.sum("texts").alias("texts")).where("texts > 1"),
+                  "common-words")
+    # Only words with about as many texts as the last one wanted are sorted and collected.
+    digits, found, least = F.length(F.bin("texts")), 0, 0
+    for least, count in sorted(words.groupBy(digits).count().collect(), reverse=True):
+        found += count
+        if found >= size:
+            break
+    top = words.where(digits >= least).orderBy(F.desc("texts"), "word").limit(size)
+    return [row.word for row in top.collect()]
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """Numbers and places of the secrets in every row's whole text; a null text has none."""
+    """Numbers and places of the secrets in every row's whole text; a null text has none.
+
+    Passwords are told from ordinary words by the common words of all texts in ``docs``.
+    """
+    ranks = word_ranks(common_words(docs))
+
     def joined(spans):
         return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
     def run(ids, texts):
         rows = []
         for doc, text in zip(ids, texts):
-            spans = find_secrets(text)
+            spans = find_secrets(text, ranks)
             base = [s for s in spans if s[0] != "password"]
             counts = [sum(s[0] == kind for s in spans) for kind in KINDS]
             rows.append((doc, *counts[:3], hashlib.sha256(joined(base).encode()).hexdigest(),
