@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcounts.llm.common import read_columns, stage
+from stationcounts.llm.common import join_groups, read_columns, stage
 
 #: Verdict, host and path of each rule.
 RULES = [
@@ -65,7 +65,7 @@ def lexical_features(parts: DataFrame) -> DataFrame:
                                lambda sum_, p: sum_ - F.when(p > 0, p * F.log2(p)).otherwise(0.0)),
         "parameters": F.length(F.regexp_replace(url, "[^=]", "")),
         "suffix": F.substring_index("host", ".", -1),
-        "folder": F.get(F.split("path", "/"), F.lit(1)),
+        "folder": F.coalesce(F.get(F.split("path", "/"), F.lit(1)), F.lit("")),
     })
 
 
@@ -74,23 +74,35 @@ class UrlClassifier:
 
     def __init__(self, labelled: DataFrame, max_rows: int = 20000, trees: int = 15,
                  depth: int = 4):
-        """``labelled`` has url and blocked (0 or 1); at most ``max_rows`` rows are used."""
-        rows = labelled.orderBy(F.xxhash64("url"), "url").limit(max_rows)
-        rows = stage(lexical_features(url_parts(rows.select("url", "blocked"))), "labelled-urls")
-        self.base = rows.agg(F.avg("blocked")).first()[0]
+        """``labelled`` has url and blocked (0 or 1).
+
+        The block shares come from all its rows; the trees are fitted to at most ``max_rows``.
+        """
+        def sample(rows: DataFrame) -> DataFrame:
+            return rows.orderBy(F.xxhash64("url"), "url").limit(max_rows)
+
+        labelled = labelled.select("url", "blocked")
+        self.base = labelled.agg(F.avg("blocked")).first()[0]
         self.shares, self.model = {}, None
         if self.base is None:
             return
-        for key in STATISTICS:  # no more keys than sampled rows, so a join may broadcast them
-            self.shares[key] = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
-                ((F.sum("blocked") + 10 * self.base) / (F.count("*") + 10)).alias(f"{key}_share"))
+        features = lexical_features(url_parts(labelled))
+        for key in STATISTICS:
+            self.shares[key] = stage(features.groupBy(key).agg(
+                ((F.sum("blocked") + 10 * self.base) / (F.count("*") + 10)).alias(f"{key}_share"),
+                F.count("*").alias("urls")), f"{key}-shares")
+        rows = self._with_shares(lexical_features(url_parts(sample(labelled))))
+        rows = stage(sample(rows), "labelled-urls")  # in a fixed order again after the joins
         self.model = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=trees,
                                    maxDepth=depth, seed=1).fit(self._vectors(rows))
 
-    def _vectors(self, features: DataFrame) -> DataFrame:
+    def _with_shares(self, features: DataFrame) -> DataFrame:
         for key in STATISTICS:
-            features = features.join(F.broadcast(self.shares[key]), key, "left").fillna(
+            features = join_groups(features, self.shares[key], key, "urls").drop("urls").fillna(
                 self.base, [f"{key}_share"])
+        return features
+
+    def _vectors(self, features: DataFrame) -> DataFrame:
         return VectorAssembler(
             inputCols=LEXICAL + [f"{key}_share" for key in STATISTICS],
             outputCol="features").transform(features)
@@ -99,7 +111,7 @@ class UrlClassifier:
         """``parts`` with the column ``blocked`` (0 or 1); 0 if nothing was labelled."""
         if self.model is None:
             return parts.withColumn("blocked", F.lit(0.0))
-        return self.model.transform(self._vectors(lexical_features(parts))).select(
+        return self.model.transform(self._vectors(self._with_shares(lexical_features(parts)))).select(
             *parts.columns, F.col("prediction").alias("blocked"))
 
 
