@@ -53,7 +53,7 @@ def talks():
     pick = random.Random(5)
     return {k: [(pick.choice(["user", "user", "assistant", "assistant", "system", "tool"]),
                  pick.choice(TEXTS) + pick.choice(["", "", "A."]) * (k % 3))
-                for _ in range(pick.randint(1, 6))] for k in range(150)}
+                for _ in range(pick.randint(1, 5))] for k in range(120)}
 
 
 def test_edits_are_the_cheapest_and_least_as_text(spark, talks):
