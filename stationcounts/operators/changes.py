@@ -17,7 +17,7 @@ from stationcounts.operators.rollup import (
 )
 from stationcounts.operators.summary import station_summary
 from stationcounts.profile import DEFAULT_PROFILE, STATION_KEY, Profile
-from stationcounts.session import checkpoint_root
+from stationcounts.sources.tables import materialize, read_table
 
 DAY_KEY = ["service_date", *STATION_KEY]
 
@@ -81,20 +81,16 @@ def summary_merge(spark: SparkSession, stored_path: str, changes: DataFrame,
     """Upsert recomputed summary rows for the station keys that changed, delete keys left
     without complete days, and keep every other stored row as it is.
 
-    The merged result reads the stored table, so it is checkpointed (reliably, under the
-    session's checkpoint folder) before it overwrites that table.
+    The merged rows become the table's next version, so readers never see a partial merge.
     """
-    checkpoint_root(spark)
-    stored = spark.read.parquet(stored_path)
+    stored = read_table(spark, stored_path)
     touched = changes.select(*STATION_KEY).distinct()
     recomputed = station_summary(
         after_days.alias("d").join(touched.alias("t"), null_safe_on("d", "t", STATION_KEY),
                                    "left_semi"), profile)
     kept = stored.alias("s").join(touched.alias("t"), null_safe_on("s", "t", STATION_KEY),
                                   "left_anti")
-    merged = kept.unionByName(recomputed.select(*stored.columns)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(stored_path)
-    return spark.read.schema(merged.schema).parquet(stored_path)
+    return materialize(spark, kept.unionByName(recomputed.select(*stored.columns)), stored_path)
 
 
 def day_completion_times(eligible_full: DataFrame,

@@ -7,7 +7,7 @@ return the table as read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcounts.functions import time as tf
@@ -21,6 +21,7 @@ from stationcounts.operators import (
     metadata,
     modeling,
     performance,
+    reliability,
     rollup,
     summary,
 )
@@ -102,11 +103,10 @@ def candidate_station_days(spark: SparkSession, tables_dir: str,
 
 
 def station_days(spark: SparkSession, tables_dir: str,
-                 profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Complete station-days, stored (overwrite) with the per-rule drop counts observed."""
-    obs = Observation("expectations")
-    days = pipeline.station_days(*_inputs(spark, tables_dir), profile, observation=obs)
-    return materialize(spark, days, scratch_dir(spark, "station_days"))
+                 profile: Profile = DEFAULT_PROFILE, target: str | None = None) -> DataFrame:
+    """Complete station-days, stored at ``target`` (by default a new folder)."""
+    return materialize(spark, _station_days(spark, tables_dir, profile),
+                       target or scratch_dir(spark, "station_days"))
 
 
 def expectation_report(spark: SparkSession, tables_dir: str,
@@ -483,13 +483,42 @@ def day_completion_times(spark: SparkSession, tables_dir: str,
 
 
 def partitioned_station_days(spark: SparkSession, tables_dir: str,
-                             profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Station-days stored partitioned by year and month_number (overwrite), read back."""
+                             profile: Profile = DEFAULT_PROFILE,
+                             target: str | None = None) -> DataFrame:
+    """Station-days partitioned by year and month_number, replacing those at ``target``."""
     days = _station_days(spark, tables_dir, profile)
-    return materialize(spark, days, scratch_dir(spark, "station_days_by_month"),
+    return materialize(spark, days, target or scratch_dir(spark, "station_days_by_month"),
                        partition_by=("year", "month_number"))
 
 
+# --- reliability of counts and speeds ------------------------------------------------------
+
+def stuck_detector_check(spark: SparkSession, tables_dir: str,
+                         profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """For how long the flow stood still on each complete station-day."""
+    return reliability.stuck_detector_check(
+        pipeline.eligible(*_inputs(spark, tables_dir), profile), profile)
+
+
+def travel_time_reliability(spark: SparkSession, tables_dir: str,
+                            profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Slow-day travel time against the usual one, per station key and period."""
+    readings, calendar = _inputs(spark, tables_dir)
+    return reliability.travel_time_reliability(_eligible_full(readings, calendar, profile))
+
+
+def count_level_shifts(spark: SparkSession, tables_dir: str,
+                       profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """The date at which each station key's daily count shifted most."""
+    return reliability.count_level_shifts(_station_days(spark, tables_dir, profile))
+
+
+def corridor_flow_balance(spark: SparkSession, tables_dir: str,
+                          profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Typical mainline counts against the previous station's and the ramps between them."""
+    return reliability.corridor_flow_balance(summary_with_location(spark, tables_dir, profile))
+
+
 # --- modelling ----------------------------------------------------------------------------
 
 def interpolated_station_days(spark: SparkSession, tables_dir: str,

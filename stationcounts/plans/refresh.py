@@ -2,42 +2,48 @@
 summary, and store each as a named table under a caller-given warehouse folder.
 
 ``readings`` grows by append (streaming ingest); the three derived tables are recomputed in
-full and overwritten, so a refresh with no new files leaves every table with the same rows.
+full and replaced, so a refresh with no new files leaves every table with the same rows. Every
+table switches to its new version in one step, once that is written.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcounts.functions import time as tf
-
+from stationcounts.operators.rollup import completeness_rules, rule_passes
 from stationcounts.operators.summary import station_summary
 from stationcounts.plans import pipeline
 from stationcounts.profile import DEFAULT_PROFILE, Profile
-from stationcounts.session import checkpoint_root
+from stationcounts.schemas import READINGS_SCHEMA
 from stationcounts.sources.holidays import (
     declared_not_null,
     holiday_table,
     window_holiday_dates,
 )
 from stationcounts.sources.tables import (
+    check_name,
     materialize,
-    set_properties,
+    parquet_relation,
+    register_view,
     table_comment,
     table_properties,
 )
+from stationcounts.sources.versions import Versions
 from stationcounts.streaming.ingest import (
     IngestLayout,
-    ingest,
-    path_exists,
+    flow_name,
+    last_batch,
     read_file_log,
     read_ingested,
     run_flows,
+    stored_parts,
 )
 
 READINGS_COMMENT = "Five-minute detector readings, appended once per delivered file"
@@ -68,98 +74,150 @@ class Warehouse:
 
 def register_readings_view(spark: SparkSession, wh: Warehouse, layout: IngestLayout,
                            profile: Profile) -> None:
-    """A catalog view over the flow folders; each part is read through its commit log."""
-    parts = [f"SELECT * FROM parquet.`{layout.sink(f)}`" for f in profile.ingest_folders
-             if path_exists(spark, layout.sink(f))]
-    if not parts:
-        return
-    spark.sql(f"DROP VIEW IF EXISTS {wh.name('readings')}")
-    spark.sql(f"CREATE VIEW {wh.name('readings')} COMMENT '{READINGS_COMMENT}' AS "
-              + " UNION ALL ".join(parts))
+    """A catalog view over the current folders of every flow."""
+    flows = stored_parts(spark, layout, profile=profile).values()
+    if flows:
+        register_view(spark, wh.name("readings"), " UNION ALL ".join(
+            f"SELECT * FROM {parquet_relation(paths)}" for paths in flows), READINGS_COMMENT)
 
 
 def refresh_all(spark: SparkSession, feed_root: str, calendar: DataFrame, warehouse: str,
                 profile: Profile = DEFAULT_PROFILE, prefix: str = "") -> DataFrame:
     """Run the whole pipeline in dependency order and return the stored summary."""
     wh = Warehouse(warehouse, prefix)
-    layout = wh.layout(feed_root)
-    readings = ingest(spark, layout, profile, with_file_log=True)
-    register_readings_view(spark, wh, layout, profile)
+    for table in PUBLISHED:
+        check_name(spark, wh.name(table))
     holidays = declared_not_null(materialize(
         spark, holiday_table(calendar), wh.path("holidays"), wh.name("holidays"),
         HOLIDAYS_COMMENT))
-    obs = Observation("expectations")
-    days = pipeline.station_days(readings, holidays, profile, observation=obs,
-                                 all_folders=True)
-    days = materialize(spark, days, wh.path("station_days"), wh.name("station_days"),
-                       STATION_DAYS_COMMENT, {"quality": "silver"})
-    record_expectations(spark, wh.name("station_days"), obs)
-    summary = station_summary(days, profile)
-    return materialize(spark, summary, wh.path("station_summary"), wh.name("station_summary"),
-                       SUMMARY_COMMENT, {"quality": "gold"})
-
-
-def record_expectations(spark: SparkSession, table: str, obs: Observation) -> dict[str, int]:
-    """Store the per-rule failure counts observed while the table was written as table
-    properties ``expectation.<rule>.failed`` (and the candidate row count)."""
-    metrics = {k: int(v) for k, v in obs.get.items()}
-    set_properties(spark, table, {f"expectation.{k}.failed" if k != "input_rows" else
-                                  "expectation.candidate_rows": str(v)
-                                  for k, v in metrics.items()})
-    return metrics
+    days = refresh_station_days(spark, feed_root, holidays, warehouse, profile, prefix,
+                                incremental=False)
+    register_readings_view(spark, wh, wh.layout(feed_root), profile)
+    return materialize(spark, station_summary(days, profile), wh.path("station_summary"),
+                       wh.name("station_summary"), SUMMARY_COMMENT, {"quality": "gold"})
 
 
 def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFrame,
                          warehouse: str, profile: Profile = DEFAULT_PROFILE,
                          prefix: str = "", incremental: bool = True) -> DataFrame:
-    """Append newly arrived files, then bring station-days up to date and overwrite them.
+    """Append newly arrived files, bring station-days up to date, and return them.
 
     A new file can only change service dates between its first and its last reading, and
-    the ingest's file log holds those two timestamps per file. So after the first run only
-    the service dates touched by files not seen at the previous refresh are recomputed, from
-    every reading of those dates (a pushed-down timestamp range), and merged with the stored
-    days; the result equals a full recompute. Dates whose holiday status changed since then are
-    recomputed as well. ``incremental=False`` (needed after a change of the profile) recomputes
-    everything.
+    the ingest's file log holds those two timestamps per file. So after the first run only the
+    service dates touched by files that the previous refresh did not see are recomputed, from
+    every reading of those dates (a pushed-down timestamp range), and dates whose holiday status
+    changed. The result equals a full recompute, which a changed profile brings about by itself.
+
+    Station-days are stored by service date. A refresh writes the dates that it recomputed, and
+    then one version switch replaces them, together with the list of ingested batches that they
+    rest on. If a refresh breaks off, the old station-days stay readable and the next refresh
+    does its work. Each version also keeps the figures that ``refresh_log`` returns.
     """
     wh = Warehouse(warehouse, prefix)
     layout = wh.layout(feed_root)
-    run_flows(spark, layout, profile, with_file_log=True)
-    readings = read_ingested(spark, layout, profile)
-    log = read_file_log(spark, layout, profile)
-    days_path, seen_path = wh.path("station_days"), wh.path("_refreshed_files")
-    closed_path = wh.path("_refreshed_holidays")
-    name = wh.name("station_days")
-    props = {"quality": "silver"}
+    check_name(spark, wh.name("station_days"))
+    run_flows(spark, layout, profile)
+    table = Versions(spark, wh.path("station_days"))
+    before = table.read()
+    batches = {flow_name(f): last_batch(Versions(spark, layout.sink(f)).read())
+               for f in profile.ingest_folders}
+    new_files = read_file_log(spark, layout, profile, after=before.get("batches", {}))
     # At most one row for each day of the analysis window.
-    closed = {r["holiday_date"] for r in window_holiday_dates(calendar, profile).collect()}
-    if not (incremental and all(path_exists(spark, p)
-                                for p in (days_path, seen_path, closed_path))):
-        days = pipeline.station_days(readings, calendar, profile, all_folders=True)
-        out = materialize(spark, days, days_path, name, STATION_DAYS_COMMENT, props)
+    closed = {str(r["holiday_date"]) for r in window_holiday_dates(calendar, profile).collect()}
+    if incremental and before.get("profile") == repr(profile):
+        days, counts = dict(before["days"]), dict(before["counts"])
+        touched = sorted({*touched_service_dates(new_files, profile),
+                          *map(dt.date.fromisoformat, closed ^ set(before["holidays"]))})
     else:
-        seen = spark.read.schema("source_file string").parquet(seen_path)
-        before = {r["holiday_date"] for r in spark.read.schema("holiday_date date").parquet(
-            closed_path).collect()}
-        touched = sorted({*touched_service_dates(log.join(seen, "source_file", "left_anti"),
-                                                 profile), *(closed ^ before)})
-        fresh = pipeline.station_days(readings.filter(service_days_filter(touched, profile)),
-                                      calendar, profile, all_folders=True)
-        # An early refresh may have stored an empty table: read it with the known schema.
-        stored = spark.read.schema(fresh.schema).parquet(days_path)
-        if not touched:
-            out = stored
-        else:
-            checkpoint_root(spark)
-            kept = stored.filter(~F.col("service_date").isin(touched))
-            merged = kept.unionByName(fresh.select(*stored.columns)).checkpoint(eager=True)
-            out = materialize(spark, merged, days_path, name, STATION_DAYS_COMMENT, props)
-    log.select("source_file").write.mode("overwrite").parquet(seen_path)
-    spark.createDataFrame([(d,) for d in sorted(closed)], "holiday_date date").write.mode(
-        "overwrite").parquet(closed_path)
+        days, counts = {}, {}
+        span = (profile.last_date - profile.first_date).days + 1
+        touched = [profile.first_date + dt.timedelta(days=n) for n in range(span)]
+    for date in map(str, touched):
+        days.pop(date, None)
+        counts.pop(date, None)
+    if touched:
+        readings = read_ingested(spark, layout, profile)
+        stored, found = _store_days(spark, pipeline.candidates(
+            readings.filter(service_days_filter(touched, profile)), calendar, profile,
+            all_folders=True), table.new_folder(), profile)
+        days |= stored
+        counts |= found
+    totals = {k: sum(c[k] for c in counts.values()) for k in _count_names(profile)}
+    # One row for each flow.
+    appended = new_files.groupBy("flow").agg(F.sum("rows").alias("rows"), F.max(F.to_date(
+        "landed_at")).cast("string").alias("landed")).collect()
+    table.commit(lambda _: {
+        "days": days, "counts": counts, "batches": batches, "holidays": sorted(closed),
+        "profile": repr(profile), "refresh": {
+            "refresh_date": max((r["landed"] for r in appended), default=None),
+            "appended": {r["flow"]: r["rows"] for r in appended}, "totals": totals}})
+    out = read_station_days(spark, warehouse, profile, prefix)
+    source = (f"SELECT * FROM {parquet_relation(sorted(days.values()), table.root)}" if days else
+              "SELECT " + ", ".join(f"CAST(NULL AS {t}) AS {c}" for c, t in out.dtypes)
+              + " WHERE false")
+    register_view(spark, wh.name("station_days"), source, STATION_DAYS_COMMENT, {
+        "quality": "silver", "expectation.candidate_rows": str(totals["candidate_days"]),
+        **{f"expectation.{rule}.failed": str(totals[rule])
+           for rule, _ in completeness_rules(profile)}})
     return out
 
 
+def _count_names(profile: Profile) -> list[str]:
+    return ["candidate_days", *(rule for rule, _ in completeness_rules(profile)), "dropped_days"]
+
+
+def _store_days(spark: SparkSession, candidates: DataFrame, folder: str,
+                profile: Profile) -> tuple[dict[str, str], dict[str, dict[str, int]]]:
+    """Writes candidate station-days by service date, the complete ones apart.
+
+    Returns for each date the folder of its complete days, if it has any, and its counts of
+    candidates, of failures of each drop rule, and of dropped days. A date's rows are at most
+    one for each station key.
+    """
+    rules = {rule: rule_passes(sql) for rule, sql in completeness_rules(profile)}
+    complete = reduce(and_, rules.values())
+    (candidates.withColumns({"_complete": complete, "_day": F.col("service_date")})
+     .hint("rebalance", "_complete", "_day").write.partitionBy("_complete", "_day")
+     .parquet(folder))
+    rows = spark.read.schema(candidates.schema).parquet(folder).groupBy("service_date").agg(
+        F.count("*").alias("candidate_days"),
+        *[F.count_if(~passes).alias(rule) for rule, passes in rules.items()],
+        F.count_if(~complete).alias("dropped_days")).collect()
+    counts = {str(r["service_date"]): {k: r[k] for k in _count_names(profile)} for r in rows}
+    return ({d: f"{folder}/_complete=true/_day={d}" for d, c in counts.items()
+             if c["candidate_days"] > c["dropped_days"]}, counts)
+
+
+def read_station_days(spark: SparkSession, warehouse: str, profile: Profile = DEFAULT_PROFILE,
+                      prefix: str = "") -> DataFrame:
+    """The stored station-days of the last refresh that ended; empty before the first."""
+    schema = pipeline.candidates(spark.createDataFrame([], READINGS_SCHEMA), None, profile,
+                                 all_folders=True).schema
+    days = Versions(spark, Warehouse(warehouse, prefix).path("station_days")).read().get("days")
+    if not days:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*sorted(days.values()))
+
+
+def refresh_log(spark: SparkSession, warehouse: str, profile: Profile = DEFAULT_PROFILE,
+                prefix: str = "") -> DataFrame:
+    """One row per refresh that found new files, as stored with that refresh.
+
+    ``refresh_date`` is the last landing date among these files. Each flow's ``..._rows`` counts
+    the readings it appended. The other columns describe all readings up to then: candidate
+    station-days, how many fail each drop rule, and how many fail at least one.
+    """
+    names = _count_names(profile)
+    path = Warehouse(warehouse, prefix).path("station_days")
+    kinds = ("refresh struct<refresh_date: date, appended: map<string, bigint>, "
+             f"totals: struct<{', '.join(f'{n}: bigint' for n in names)}>>")
+    log = spark.read.schema(kinds).json(f"{path}/_versions").select("refresh.*")
+    flows = [flow_name(f) for f in profile.ingest_folders]
+    return log.where("refresh_date IS NOT NULL").select(
+        "refresh_date", *[F.coalesce(F.col("appended")[f], F.lit(0)).alias(f"{f}_rows")
+                          for f in flows], "totals.*")
+
+
 def touched_service_dates(new_files: DataFrame, profile: Profile = DEFAULT_PROFILE) -> list:
     """Service dates inside the analysis window that the given file-log rows can touch.
 

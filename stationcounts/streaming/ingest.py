@@ -1,18 +1,20 @@
 """Incremental ingest of delivered reading files with Structured Streaming.
 
-Each delivery folder is one *flow*: a file-source stream under the declared reading
-schema, appending to its own file-sink folder with its own checkpoint. Two queries must
-never share a sink folder: they would share one commit log and silently lose rows. The
-readings table is the union of the flow folders, each read through its commit log, so a
-file is visible exactly once, and only after the batch that wrote it committed.
+Each delivery folder is one *flow*: a file-source stream under the declared reading schema, with
+its own name, checkpoint and table folder. Every micro-batch writes its rows and a log of its
+files to new folders, and one version switch adds both to the flow's table (see
+``sources.versions``). A batch that is run again after a failure finds itself in the table and
+adds nothing, so every file is stored exactly once. The readings table is the union of the flows.
 
 Runs use ``trigger(availableNow=True)``: each call processes every file not yet read and
 stops, which makes a restart, a rerun with no new files, or a daily schedule all the same
-operation.
+operation. ``compact`` rewrites the stored files while the checkpoints stay as they are.
 """
 
 from __future__ import annotations
 
+import calendar
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +22,23 @@ from pyspark.sql import functions as F
 
 from stationcounts.profile import DEFAULT_PROFILE, Profile
 from stationcounts.schemas import READINGS_SCHEMA
-
+from stationcounts.sources.versions import Versions
 
 # Files per micro-batch. ``availableNow`` still processes the whole backlog, but in batches
 # of bounded size, so a catch-up after an outage does not become one huge batch.
 MAX_FILES_PER_TRIGGER = 1000
 
+#: Size of the files that compaction writes, in bytes.
+COMPACTED_FILE = 256 << 20
+
 
 def flow_name(folder: str) -> str:
-    return folder.strip("/").replace("/", "_")
+    """``.../2025/09`` is the flow ``sept_2025``; other folders keep their own name."""
+    parts = folder.strip("/").split("/")
+    if len(parts) > 1 and parts[-1].isdigit() and 1 <= int(parts[-1]) <= 12:
+        month = "sept" if int(parts[-1]) == 9 else calendar.month_abbr[int(parts[-1])].lower()
+        return f"{month}_{parts[-2]}"
+    return "_".join(parts)
 
 
 @dataclass(frozen=True)
@@ -45,9 +55,6 @@ class IngestLayout:
     def sink(self, folder: str) -> str:
         return f"{self.table_root.rstrip('/')}/{flow_name(folder)}"
 
-    def file_log(self, folder: str) -> str:
-        return f"{self.table_root.rstrip('/')}_file_log/{flow_name(folder)}"
-
     def checkpoint(self, folder: str, kind: str = "readings") -> str:
         return f"{self.checkpoint_root.rstrip('/')}/{kind}/{flow_name(folder)}"
 
@@ -70,54 +77,44 @@ def reading_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def _file_log_batch(path: str):
-    """foreachBatch writer of the per-file log: one row per file of the micro-batch.
-
-    A file source reads whole files inside one micro-batch, so per-batch aggregates are
-    complete per file. Each batch overwrites its own ``batch_id`` folder, which makes a
-    replayed batch idempotent.
-    """
+def _append_batch(table: Versions):
+    """foreachBatch writer: adds the rows and the file log of a micro-batch to ``table``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log = batch.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min("timestamp").alias("first_timestamp"),
-            F.max("timestamp").alias("last_timestamp"),
-            F.max("landed_at").alias("landed_at"))
-        log.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if last_batch(table.read()) >= batch_id:
+            return
+        rows, log = table.new_folder(), table.new_folder()
+        batch.write.parquet(rows)
+        # A file source reads whole files inside one micro-batch, so the log is complete.
+        (batch.sparkSession.read.schema(batch.schema).parquet(rows).groupBy("source_file")
+         .agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_timestamp"),
+              F.max("timestamp").alias("last_timestamp"), F.max("landed_at").alias("landed_at"))
+         .withColumn("batch_id", F.lit(batch_id)).write.parquet(log))
+        part = {"last": batch_id, "rows": rows, "log": log}
+        table.commit(lambda now: {"parts": [*now.get("parts", []), part]})
 
     return write
 
 
+def last_batch(state: dict) -> int:
+    """The number of the last micro-batch in a flow's table; -1 for none."""
+    return max((part["last"] for part in state.get("parts", [])), default=-1)
+
+
 def run_flows(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFAULT_PROFILE,
-              with_file_log: bool = False,
               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> None:
-    """Run one availableNow query per delivery folder and wait for all of them.
+    """Run one named availableNow query per delivery folder and wait for all of them.
 
-    With a file log, its queries list the folders and finish first. A file that lands in
-    between is then read but not yet logged, and the next run logs it; so the log never names
-    a file whose readings are missing. Folders that do not exist yet are skipped until files
-    arrive.
+    Folders that do not exist yet are skipped until files arrive.
     """
-    folders = [f for f in profile.ingest_folders if path_exists(spark, layout.source(f))]
-    if with_file_log:
-        await_all([
-            reading_stream(spark, layout.source(folder), max_files_per_trigger)
-            .select("source_file", "timestamp", "landed_at")
-            .writeStream.foreachBatch(_file_log_batch(layout.file_log(folder)))
-            .option("checkpointLocation", layout.checkpoint(folder, "file_log"))
-            .trigger(availableNow=True)
-            .start()
-            for folder in folders])
     await_all([
         reading_stream(spark, layout.source(folder), max_files_per_trigger)
-        .writeStream.format("parquet")
+        .writeStream.queryName(flow_name(folder))
+        .foreachBatch(_append_batch(Versions(spark, layout.sink(folder))))
         .option("checkpointLocation", layout.checkpoint(folder))
-        .option("path", layout.sink(folder))
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
-        for folder in folders])
+        for folder in profile.ingest_folders if path_exists(spark, layout.source(folder))])
 
 
 def await_all(queries) -> None:
@@ -136,47 +133,89 @@ def await_all(queries) -> None:
         raise errors[0]
 
 
+def stored_parts(spark: SparkSession, layout: IngestLayout, kind: str = "rows",
+                 profile: Profile = DEFAULT_PROFILE,
+                 after: dict[str, int] | None = None) -> dict[str, list[str]]:
+    """Delivery folder -> the folders that hold its ``rows`` or its ``log`` now.
+
+    ``after`` leaves out folders whose batches are all up to the given one of their flow.
+    """
+    found = {f: [part[kind] for part in Versions(spark, layout.sink(f)).read().get("parts", [])
+                 if part["last"] > (after or {}).get(flow_name(f), -1)]
+             for f in profile.ingest_folders}
+    return {f: paths for f, paths in found.items() if paths}
+
+
 def read_ingested(spark: SparkSession, layout: IngestLayout,
                   profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """The readings table: union of every flow's sink, each read through its commit log."""
-    parts = [spark.read.schema(READINGS_SCHEMA).parquet(layout.sink(f))
-             for f in profile.ingest_folders if path_exists(spark, layout.sink(f))]
-    if not parts:
+    """The readings table: every committed part of every flow, in one scan."""
+    paths = [p for part in stored_parts(spark, layout, "rows", profile).values() for p in part]
+    if not paths:
         return spark.createDataFrame([], READINGS_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.read.schema(READINGS_SCHEMA).parquet(*paths)
 
 
 FILE_LOG_SCHEMA = ("source_file string, rows bigint, first_timestamp timestamp_ntz, "
                    "last_timestamp timestamp_ntz, landed_at timestamp_ntz, batch_id int")
 
 
-def read_file_log(spark: SparkSession, layout: IngestLayout,
-                  profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Per-file log of the ingest: one row per file read, with its folder."""
-    cols = ["source_file", "folder", "rows", "first_timestamp", "last_timestamp", "landed_at"]
-    parts = []
-    for folder in profile.ingest_folders:
-        path = layout.file_log(folder)
-        if path_exists(spark, path):
-            label = "/".join(folder.strip("/").split("/")[-2:])
-            # The declared schema also reads a log whose batches wrote no rows yet.
-            log = spark.read.schema(FILE_LOG_SCHEMA).parquet(path)
-            parts.append(log.withColumn("folder", F.lit(label)).select(*cols))
-    if not parts:
-        schema = ("source_file string, folder string, rows bigint, first_timestamp timestamp_ntz,"
-                  " last_timestamp timestamp_ntz, landed_at timestamp_ntz")
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def read_file_log(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFAULT_PROFILE,
+                  after: dict[str, int] | None = None) -> DataFrame:
+    """Per-file log of the ingest: one row per file read, with its folder and flow.
+
+    ``after`` names the last batch of each flow that the caller has seen; only later ones are
+    returned.
+    """
+    columns = "source_file, '{}' AS folder, rows, first_timestamp, last_timestamp, landed_at"
+    out = spark.createDataFrame([], FILE_LOG_SCHEMA).selectExpr(
+        *columns.format("").split(", "), "'' AS flow")
+    for folder, paths in stored_parts(spark, layout, "log", profile, after).items():
+        flow = flow_name(folder)
+        log = spark.read.schema(FILE_LOG_SCHEMA).parquet(*paths)
+        if after is not None:
+            log = log.where(F.col("batch_id") > after.get(flow, -1))
+        label = "/".join(folder.strip("/").split("/")[-2:])
+        out = out.union(log.selectExpr(*columns.format(label).split(", "), f"'{flow}' AS flow"))
     return out
 
 
-def ingest(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFAULT_PROFILE,
-           with_file_log: bool = False) -> DataFrame:
+def compact(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFAULT_PROFILE,
+            file_bytes: int = COMPACTED_FILE) -> None:
+    """Rewrites each flow's files into fewer ones of about ``file_bytes``; no row changes.
+
+    Runs beside readers and ingestion: batches that are added meanwhile stay in the table, and
+    the checkpoints are not touched, so no delivered file is read again. A flow that is one part
+    already is left alone.
+    """
+    for folder in profile.ingest_folders:
+        table = Versions(spark, layout.sink(folder))
+        parts = table.read().get("parts", [])
+        if len(parts) < 2:
+            continue
+        merged = {"last": parts[-1]["last"]}
+        for kind, schema in (("rows", READINGS_SCHEMA), ("log", FILE_LOG_SCHEMA)):
+            paths = [part[kind] for part in parts]
+            files = max(1, math.ceil(sum(folder_bytes(spark, p) for p in paths) / file_bytes))
+            merged[kind] = table.new_folder()
+            spark.read.schema(schema).parquet(*paths).coalesce(files).write.parquet(merged[kind])
+
+        def swap(now: dict) -> dict:
+            if now["parts"][:len(parts)] != parts:
+                raise RuntimeError(f"another compaction of {table.root} was faster")
+            return {"parts": [merged, *now["parts"][len(parts):]]}
+
+        table.commit(swap)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def ingest(spark: SparkSession, layout: IngestLayout,
+           profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Append every new file of the delivery folders, then return the readings table."""
-    run_flows(spark, layout, profile, with_file_log=with_file_log)
+    run_flows(spark, layout, profile)
     return read_ingested(spark, layout, profile)

@@ -72,10 +72,10 @@ def test_repeats_inside_a_file_and_second_deliveries_count_again(spark, layout):
 def test_file_log_has_one_row_per_file_across_restarts(spark, layout):
     day = full_day(WED)
     write_file(layout.feed_root, sep("d04_a"), day[:100])
-    ing.run_flows(spark, layout, with_file_log=True)
+    ing.run_flows(spark, layout)
     write_file(layout.feed_root, sep("d04_b"), day[100:])
-    ing.run_flows(spark, layout, with_file_log=True)
-    ing.run_flows(spark, layout, with_file_log=True)
+    ing.run_flows(spark, layout)
+    ing.run_flows(spark, layout)
     log = {r.source_file: r for r in ing.read_file_log(spark, layout).collect()}
     assert set(log) == {sep("d04_a"), sep("d04_b")}
     assert log[sep("d04_a")].rows == 100 and log[sep("d04_a")].folder == "2025/09"
@@ -160,7 +160,7 @@ def test_backlog_split_into_bounded_batches_reads_each_file_once(spark, layout):
     day = full_day(WED)
     for i in range(5):
         write_file(layout.feed_root, sep(f"d04_part{i}"), day[i * 50:(i + 1) * 50])
-    ing.run_flows(spark, layout, with_file_log=True, max_files_per_trigger=2)
+    ing.run_flows(spark, layout, max_files_per_trigger=2)
     assert ing.read_ingested(spark, layout).count() == 250
     log = ing.read_file_log(spark, layout).collect()
     assert len(log) == 5 and all(r.rows == 50 for r in log)
@@ -191,3 +191,64 @@ def test_changed_calendar_is_noticed(spark, layout):
         days = refresh.refresh_station_days(spark, layout.feed_root,
                                             calendar_frame(spark, dates), wh)
         assert days.count() == n
+
+
+def test_failed_refresh_leaves_the_old_days_and_is_made_up_for(spark, layout, monkeypatch):
+    from pyspark.sql import functions as F
+    wh, cal, folder = tempfile.mkdtemp(prefix="wh-test-"), calendar_frame(spark), layout.feed_root
+    a, b = full_day(WED), full_day(dt.date(2025, 9, 4))
+    write_file(folder, sep("d04_a"), a + b[:-1])
+    before = refresh.refresh_station_days(spark, folder, cal, wh, prefix="f_").collect()
+    write_file(folder, sep("d04_b"), b[-1:] + a[:1])
+    candidates = refresh.pipeline.candidates
+
+    def broken(*args, **kw):
+        days = candidates(*args, **kw)
+        return days.withColumn("count_day", F.when(
+            F.col("service_date") == F.lit(WED), F.raise_error(F.lit("broken"))
+            .cast("double")).otherwise(F.col("count_day")))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.pipeline, "candidates", broken)
+        with pytest.raises(Exception, match="broken"):
+            refresh.refresh_station_days(spark, folder, cal, wh, prefix="f_").collect()
+    assert refresh.read_station_days(spark, wh, prefix="f_").collect() == before
+    assert spark.table("f_station_days").collect() == before
+    after = refresh.refresh_station_days(spark, folder, cal, wh, prefix="f_").collect()
+    assert sorted((r.service_date.day, r.count_day) for r in after) == [(3, 2890.0), (4, 2880.0)]
+    log = [(r.sept_2025_rows, r.oct_2025_rows, r.candidate_days, r.complete_day, r.dropped_days)
+           for r in refresh.refresh_log(spark, wh, prefix="f_").orderBy("candidate_days",
+                                                                       "dropped_days").collect()]
+    assert log == [(2, 0, 2, 0, 0), (575, 0, 2, 1, 1)]
+
+
+def test_compaction_keeps_rows_and_checkpoints(spark, layout):
+    day = full_day(WED)
+    for i in range(3):
+        write_file(layout.feed_root, sep(f"d04_{i}"), day[i * 90:(i + 1) * 90] + day[:1])
+        ing.run_flows(spark, layout)
+    before = sorted(map(repr, ing.read_ingested(spark, layout).collect()))
+    files = len(ing.read_ingested(spark, layout).inputFiles())
+    for _ in range(2):
+        ing.compact(spark, layout)
+        stored = ing.read_ingested(spark, layout)
+        assert sorted(map(repr, stored.collect())) == before
+        assert len(stored.inputFiles()) == 1 < files
+    write_file(layout.feed_root, sep("d04_late"), day[270:])
+    assert ing.ingest(spark, layout).count() == len(before) + 18
+    assert ing.read_file_log(spark, layout).count() == 4
+    unused = ing.Versions(spark, layout.sink("station_5min/2025/09")).unused_folders(
+        lambda state: {p[k] for p in state["parts"] for k in ("rows", "log")})
+    assert len(unused) == 6
+
+
+def test_a_view_of_the_caller_is_left_alone(spark, layout):
+    write_file(layout.feed_root, sep("d04_a"), full_day(WED)[:2])
+    spark.range(3).createOrReplaceTempView("v_readings")
+    try:
+        with pytest.raises(ValueError, match="already exists"):
+            refresh.refresh_all(spark, layout.feed_root, calendar_frame(spark),
+                                tempfile.mkdtemp(prefix="wh-test-"), prefix="v_")
+        assert spark.table("v_readings").count() == 3
+    finally:
+        spark.catalog.dropTempView("v_readings")
