@@ -65,8 +65,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     hot = groups.orderBy(F.desc(size), key).limit(HOT_GROUPS).select(
         F.col(key).alias("_hot_key"), F.struct(*values).alias("_hot"))
     cold = groups.select(F.col(key).alias("_cold_key"), F.struct(*values).alias("_cold"))
+    # A hash of the row, unlike a random number, sends it to the same task if one is repeated.
     spread = F.when(F.col("_hot").isNull(), F.col(key)).otherwise(
-        F.concat(F.lit("spread "), F.rand(7).cast("string")).cast(rows.schema[key].dataType))
+        F.concat(F.lit("spread "), F.xxhash64(*rows.columns).cast("string"))
+        .cast(rows.schema[key].dataType))
     found = F.coalesce("_hot", "_cold")
     return (rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
             .withColumn("_spread_key", spread)
@@ -74,7 +76,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
             .select(*rows.columns, *(found[v].alias(v) for v in values)))
 
 
-def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose key is not in ``dropped``; nulls compare as equal."""
-    gone = dropped.select(F.col(key).alias("_dropped")).distinct()
-    return docs.join(gone, docs[key].eqNullSafe(gone["_dropped"]), "left_anti")
+def keep_texts(docs: DataFrame, keep: Callable[[list], Sequence[bool]],
+               rows: int = 256) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text ``keep`` accepts.
+
+    ``keep`` takes a list of texts. Each row is judged by its own text, so rows that share an id,
+    or have none, don't fall with each other.
+    """
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                yield part.filter(pa.array(keep(part.column("text").to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

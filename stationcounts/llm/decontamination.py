@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stationcounts.llm.common import map_slices, read_columns, without
+from stationcounts.llm.common import keep_texts, map_slices, read_columns
 
 WORD = re.compile(r"\w+")
 #: Bytes of benchmark text that are sent to the executors at once.
@@ -27,7 +27,10 @@ BLOCK_BYTES = 16 << 20
 
 def shingles(text: str | None, words: int = 5) -> set[str]:
     """Distinct shingles of lower-case words; the whole sequence if it has fewer words."""
-    tokens = WORD.findall((text or "").lower())
+    return _shingles(WORD.findall((text or "").lower()), words)
+
+
+def _shingles(tokens: list[str], words: int) -> set[str]:
     if len(tokens) <= words:
         return {" ".join(tokens)} if tokens else set()
     return set(map(" ".join, zip(*(tokens[i:] for i in range(words)))))
@@ -37,7 +40,7 @@ class ItemBlock:
     """A part of the benchmark: sketches by size, and the shingles for verification."""
 
     def __init__(self, items: list[tuple], containment: float, words: int):
-        self.words, self.least, self.items = words, {}, {}
+        self.items, self.lengths = {}, set()  # lengths in words of the items' shingles
         self.sketch: dict[str, list] = defaultdict(list)
         by_size = defaultdict(list)
         for item, text in items:
@@ -48,13 +51,15 @@ class ItemBlock:
             for item, found in members:
                 key = len(self.items)
                 self.items[key] = item, found, needed
+                self.lengths.add(min(words, next(iter(found)).count(" ") + 1))
                 ranked = sorted(found, key=lambda s: (xxh64_intdigest(s.encode()), s))
                 for s in ranked[:size - needed + 1]:
                     self.sketch[s].append(key)
 
     def contained(self, text: str | None) -> list[tuple]:
         """Item id and containment of every item that ``text`` holds."""
-        own = shingles(text, self.words)
+        tokens = WORD.findall((text or "").lower())
+        own = set().union(*(_shingles(tokens, n) for n in self.lengths))
         candidates = {k for s in own & self.sketch.keys() for k in self.sketch[s]}
         out = []
         for key in sorted(candidates):
@@ -81,8 +86,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     """doc_id, item_id and containment for every item that a document contains.
 
     The benchmark is the query set: it is compared with all documents in blocks of bounded
-    size, one pass over the documents for each. Items and documents of fewer than ``words``
-    words are one shingle. Null and empty texts contain nothing and are contained in nothing.
+    size, one pass over the documents for each. An item of fewer than ``words`` words is one
+    shingle, which a document contains if these words follow each other in it. Null and empty
+    texts contain nothing and are contained in nothing.
     Repeated rows give repeated results.
     """
     source = docs.select("doc_id", "text")
@@ -110,6 +116,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
                            read_columns(spark, folder, "benchmark", "item_id", "text"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    return without(docs, contained_items(docs, benchmark))
+def without_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
+                  words: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` without the rows whose text contains a benchmark item.
+
+    Items of fewer than ``words`` words also occur by chance, so they drop no document.
+    """
+    for items in _blocks(benchmark, block_bytes):
+        block = ItemBlock([(i, t) for i, t in items if len(WORD.findall(t or "")) >= words],
+                          containment, words)
+        docs = keep_texts(docs, lambda texts, block=block: [not block.contained(t) for t in texts])
+    return docs

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from math import log2
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xxhash import xxh64_intdigest
+
 from stationcounts.llm.common import map_slices, read_columns, stage
 
 ASSIGN = re.compile(
@@ -42,6 +44,8 @@ COMMON = (
     "sample dummy fake redacted removed hidden required missing invalid unknown empty").split()
 #: Corpus words that count as common; the rarest of them costs 15 bits.
 DICTIONARY_WORDS = 2 ** 15
+#: Different texts that a word must stand in, at least, to count as common.
+LEAST_TEXTS = 20
 #: Shorter words turn up in random strings by chance.
 WORD = re.compile(r"[^\W\d_]{3,}")
 KEYBOARD = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
@@ -135,20 +139,27 @@ def find_secrets(text: str | None, ranks: dict[str, int] = RANKS) -> list[tuple[
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     """The ``size`` words that most texts hold, most common first.
 
-    Values in a credential context do not count, and a word of a single text is not common: a
-    leaked password must not become a word.
+    A leaked password must not become a word. So values in a credential context do not count, and
+    a word must stand in LEAST_TEXTS different texts. These are told apart by one of 64 marks
+    that each text gets by its hash; copies of a text get the same one.
     """
     def run(texts):
-        counts = Counter()
+        counts, marks = Counter(), defaultdict(int)
         for text in filter(None, texts):
+            mark = 1 << xxh64_intdigest(text.encode()) % 64
             if has_context(text):
                 text = CONTEXT.sub(" ", text)
-            counts.update(set(WORD.findall(text.lower())))
-        return list(counts), list(counts.values())
-
-    words = map_slices(docs.select("text"), run, "word string, texts long")
-    words = stage(words.groupBy("word").agg(F.sum("texts").alias("texts")).where("texts > 1"),
-                  "common-words")
+            words = set(WORD.findall(text.lower()))
+            counts.update(words)
+            for word in words:
+                marks[word] |= mark
+        signed = [marks[w] - (marks[w] >> 63 << 64) for w in counts]
+        return list(counts), list(counts.values()), signed
+
+    words = map_slices(docs.select("text"), run, "word string, texts long, marks long")
+    words = stage(words.groupBy("word").agg(
+        F.sum("texts").alias("texts"), F.bit_count(F.bit_or("marks")).alias("different"))
+        .where(F.col("different") >= LEAST_TEXTS).select("word", "texts"), "common-words")
     # Only words with about as many texts as the last one wanted are sorted and collected.
     digits, found, least = F.length(F.bin("texts")), 0, 0
     for least, count in sorted(words.groupBy(digits).count().collect(), reverse=True):
@@ -160,7 +171,9 @@ def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """Numbers and places of the secrets in every row's whole text; a null text has none.
+    """Numbers and places of the secrets in every row's whole text.
+
+    Null and empty texts have none; repeated rows give repeated results.
 
     Passwords are told from ordinary words by the common words of all texts in ``docs``.
     """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stationcounts.llm.common import join_groups, map_slices, read_columns, stage, without
+from stationcounts.llm.common import join_groups, map_slices, read_columns, stage
 from stationcounts.llm.components import connected_components
 
 #: Fingerprints in one tile; a tile pair is one numpy comparison of TILE x TILE.
@@ -40,10 +40,15 @@ def simhash(text: str | None, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """doc_id and fingerprint of every row."""
-    return map_slices(docs.select("doc_id", "text"),
-                      lambda ids, texts: (ids, [simhash(t, words) for t in texts]),
-                      f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    """doc_id, digest of the text, and fingerprint of every row."""
+    return map_slices(docs.select("doc_id", _digest(), "text"),
+                      lambda ids, digests, texts: (ids, digests, [simhash(t, words) for t in texts]),
+                      f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+                      "text_digest binary, fingerprint long")
+
+
+def _digest():
+    return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias("text_digest")
 
 
 def _forest(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray,
@@ -128,6 +133,10 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
     linked like any other. Rows without a doc_id are linked through rows that have one with the
     same fingerprint; else their component_id is null.
     """
+    return _grouped(docs, words, radius).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, words: int, radius: int) -> DataFrame:
     marked = stage(fingerprints(docs, words), "simhash-fingerprints")
     same = stage(marked.groupBy("fingerprint").agg(
         F.min("doc_id").cast("long").alias("node"), F.count("*").alias("size")), "simhash-nodes")
@@ -137,13 +146,19 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
         F.coalesce("root", "node").alias("component_id"))
     return join_groups(marked.withColumn("key", F.hex("fingerprint")), groups, "key",
                        "size").select(
-        "doc_id", F.lower(F.lpad("key", 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "text_digest", F.lower(F.lpad("key", 16, "0")).alias("fingerprint"),
+        "component_id")
 
 
 def one_of_each_group(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group of near-duplicates."""
-    found = near_duplicates(docs, words, radius)
-    return without(docs, found.where("doc_id <> component_id"))
+    """``docs`` with only the smallest doc_id of each group of near-duplicates.
+
+    Other texts that share the id of a dropped row stay.
+    """
+    gone = (_grouped(docs, words, radius).where("doc_id <> component_id")
+            .select(F.col("doc_id").alias("_id"), F.col("text_digest").alias("_digest")).distinct())
+    return docs.join(gone, (docs["doc_id"] == gone["_id"]) & (_digest() == gone["_digest"]),
+                     "left_anti")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

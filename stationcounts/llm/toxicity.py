@@ -9,6 +9,7 @@ of both.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -16,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcounts.llm.common import map_slices, read_columns, without
+from stationcounts.llm.common import keep_texts, map_slices, read_columns
 
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 20
@@ -125,10 +126,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> Factoriza
     return fit(terms, table["toxic"].to_numpy())
 
 
-def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """doc_id and score of every row, over its whole text; a null text counts as empty."""
+def text_scores(model: FactorizationMachine) -> Callable[[list], list[float]]:
+    """A function that scores whole texts; a null text counts as empty."""
 
-    def run(ids, texts):
+    def run(texts):
         known: dict[str, list[int]] = {}
         scores = []
         for text in texts:
@@ -139,9 +140,15 @@ def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
                                    if t in model.columns]
                 rows.update(known[word])
             scores.append(model.score(sorted(rows)))
-        return ids, scores
+        return scores
+
+    return run
 
-    return map_slices(docs.select("doc_id", "text"), run,
+
+def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """doc_id and score of every row; null and empty texts and repeated rows have one each."""
+    scores = text_scores(model)
+    return map_slices(docs.select("doc_id", "text"), lambda ids, texts: (ids, scores(texts)),
                       f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double",
                       rows=2048)
 
@@ -156,6 +163,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score THRESHOLD or more."""
-    scored = score(docs, train(docs, labels))
-    return without(docs, scored.where(F.col("score") >= THRESHOLD))
+    """``docs`` without the rows whose text scores THRESHOLD or more."""
+    scores = text_scores(train(docs, labels))
+    return keep_texts(docs, lambda texts: [s < THRESHOLD for s in scores(texts)], rows=2048)

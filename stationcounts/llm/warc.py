@@ -171,15 +171,21 @@ def read_warc(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_warcs(spark: SparkSession, path: str) -> DataFrame:
-    """Page, payload size and digest, record type and reference of each record below ``path``."""
+    """Page, payload size and digest, record type and reference of each record below ``path``.
+
+    A response whose payload doesn't have the size and digest of its headers is an error.
+    """
     def run(files):
         rows = []
         for file in files:
             for fields, block in read_warc(gzip.decompress(file)):
-                head = block.partition(b"\r\n\r\n")[0]
+                head, _, payload = block.partition(b"\r\n\r\n")
                 first = fields.get("X-Refers-To-Page-Id")
-                rows.append((http_field(head, b"x-page-id"), http_field(head, b"content-length"),
-                             fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+                size = http_field(head, b"content-length")
+                digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+                if first is None and (size, digest) != (len(payload), base32_sha1(payload)):
+                    raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
+                rows.append((http_field(head, b"x-page-id"), size, digest,
                              fields["WARC-Type"], None if first is None else int(first)))
         return tuple(zip(*rows)) or ([],) * 5
 
