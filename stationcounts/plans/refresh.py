@@ -9,12 +9,14 @@ table switches to its new version in one step, once that is written.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationcounts.functions import time as tf
 from stationcounts.operators.rollup import completeness_rules, rule_passes
@@ -135,11 +137,13 @@ def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFram
     for date in map(str, touched):
         days.pop(date, None)
         counts.pop(date, None)
+    schema = before.get("schema")
     if touched:
         readings = read_ingested(spark, layout, profile)
-        stored, found = _store_days(spark, pipeline.candidates(
-            readings.filter(service_days_filter(touched, profile)), calendar, profile,
-            all_folders=True), table.new_folder(), profile)
+        fresh = pipeline.candidates(readings.filter(service_days_filter(touched, profile)),
+                                    calendar, profile, all_folders=True)
+        schema = fresh.schema.json()
+        stored, found = _store_days(spark, fresh, table.new_folder(), profile)
         days |= stored
         counts |= found
     totals = {k: sum(c[k] for c in counts.values()) for k in _count_names(profile)}
@@ -147,7 +151,7 @@ def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFram
     appended = new_files.groupBy("flow").agg(F.sum("rows").alias("rows"), F.max(F.to_date(
         "landed_at")).cast("string").alias("landed")).collect()
     table.commit(lambda _: {
-        "days": days, "counts": counts, "batches": batches, "holidays": sorted(closed),
+        "days": days, "schema": schema, "counts": counts, "batches": batches, "holidays": sorted(closed),
         "profile": repr(profile), "refresh": {
             "refresh_date": max((r["landed"] for r in appended), default=None),
             "appended": {r["flow"]: r["rows"] for r in appended}, "totals": totals}})
@@ -191,12 +195,14 @@ def _store_days(spark: SparkSession, candidates: DataFrame, folder: str,
 def read_station_days(spark: SparkSession, warehouse: str, profile: Profile = DEFAULT_PROFILE,
                       prefix: str = "") -> DataFrame:
     """The stored station-days of the last refresh that ended; empty before the first."""
-    schema = pipeline.candidates(spark.createDataFrame([], READINGS_SCHEMA), None, profile,
-                                 all_folders=True).schema
-    days = Versions(spark, Warehouse(warehouse, prefix).path("station_days")).read().get("days")
-    if not days:
+    state = Versions(spark, Warehouse(warehouse, prefix).path("station_days")).read()
+    if not state:
+        return pipeline.candidates(spark.createDataFrame([], READINGS_SCHEMA), None, profile,
+                                   all_folders=True)
+    schema = StructType.fromJson(json.loads(state["schema"]))
+    if not state["days"]:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*sorted(days.values()))
+    return spark.read.schema(schema).parquet(*sorted(state["days"].values()))
 
 
 def refresh_log(spark: SparkSession, warehouse: str, profile: Profile = DEFAULT_PROFILE,
