@@ -19,16 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationcounts.functions import time as tf
-from stationcounts.operators.rollup import completeness_rules, rule_passes
+from stationcounts.operators.calendar import eligible_readings
+from stationcounts.operators.cleaning import valid_readings
+from stationcounts.operators.rollup import (
+    completeness_rules,
+    days_from_timestamps,
+    per_timestamp,
+    rule_passes,
+)
 from stationcounts.operators.summary import station_summary
 from stationcounts.plans import pipeline
-from stationcounts.profile import DEFAULT_PROFILE, Profile
+from stationcounts.profile import DEFAULT_PROFILE, STATION_KEY, Profile
 from stationcounts.schemas import READINGS_SCHEMA
 from stationcounts.sources.holidays import (
     declared_not_null,
     holiday_table,
     window_holiday_dates,
 )
+from stationcounts.sources.merged import MergedTable
 from stationcounts.sources.tables import (
     check_name,
     materialize,
@@ -57,6 +65,12 @@ SUMMARY_COMMENT = "Typical non-holiday weekday count per station: sample-weighte
 PUBLISHED = ("readings", "holidays", "station_days", "station_summary")
 
 
+TOTALS_SCHEMA = ", ".join([
+    *(f"{c} {READINGS_SCHEMA[c].dataType.simpleString()}" for c in (*STATION_KEY, "timestamp")),
+    "flow double, samples bigint, pct_sum double, pct_n bigint, pct_min double"])
+TOTALS_COLUMNS = (*STATION_KEY, "timestamp", "flow", "samples", "pct_sum", "pct_n", "pct_min")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Folder layout of the published tables and the ingest checkpoints."""
@@ -101,7 +115,8 @@ def refresh_all(spark: SparkSession, feed_root: str, calendar: DataFrame, wareho
 
 def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFrame,
                          warehouse: str, profile: Profile = DEFAULT_PROFILE,
-                         prefix: str = "", incremental: bool = True) -> DataFrame:
+                         prefix: str = "", incremental: bool = True,
+                         keep_totals: bool = False) -> DataFrame:
     """Append newly arrived files, bring station-days up to date, and return them.
 
     A new file can only change service dates between its first and its last reading, and
@@ -114,15 +129,21 @@ def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFram
     then one version switch replaces them, together with the list of ingested batches that they
     rest on. If a refresh breaks off, the old station-days stay readable and the next refresh
     does its work. Each version also keeps the figures that ``refresh_log`` returns.
+
+    With ``keep_totals``, in this or any earlier call, the totals of each station and timestamp
+    are stored too. A refresh then reads new files only and adds them to those totals, so
+    ``purge_readings`` may drop the readings behind them.
     """
     wh = Warehouse(warehouse, prefix)
     layout = wh.layout(feed_root)
     check_name(spark, wh.name("station_days"))
     run_flows(spark, layout, profile)
+    totals_kept = keep_totals or totals_table(spark, wh).mark() is not None
+    if totals_kept:
+        add_to_totals(spark, wh, layout, profile)
     table = Versions(spark, wh.path("station_days"))
     before = table.read()
-    batches = {flow_name(f): last_batch(Versions(spark, layout.sink(f)).read())
-               for f in profile.ingest_folders}
+    batches = ingested_batches(spark, layout, profile)
     new_files = read_file_log(spark, layout, profile, after=before.get("batches", {}))
     # At most one row for each day of the analysis window.
     closed = {str(r["holiday_date"]) for r in window_holiday_dates(calendar, profile).collect()}
@@ -139,9 +160,14 @@ def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFram
         counts.pop(date, None)
     schema = before.get("schema")
     if touched:
-        readings = read_ingested(spark, layout, profile)
-        fresh = pipeline.candidates(readings.filter(service_days_filter(touched, profile)),
-                                    calendar, profile, all_folders=True)
+        if totals_kept:
+            fresh = days_from_timestamps(eligible_readings(
+                timestamp_totals(spark, wh, touched), calendar, profile,
+                columns=TOTALS_COLUMNS).where(service_days_filter(touched, profile)), profile)
+        else:
+            readings = read_ingested(spark, layout, profile)
+            fresh = pipeline.candidates(readings.filter(service_days_filter(touched, profile)),
+                                        calendar, profile, all_folders=True)
         schema = fresh.schema.json()
         stored, found = _store_days(spark, fresh, table.new_folder(), profile)
         days |= stored
@@ -166,6 +192,66 @@ def refresh_station_days(spark: SparkSession, feed_root: str, calendar: DataFram
     return out
 
 
+def totals_table(spark: SparkSession, wh: Warehouse) -> MergedTable:
+    """Totals of all valid readings by station key and timestamp, stored by calendar date."""
+    return MergedTable(spark, wh.path("timestamp_totals"), TOTALS_SCHEMA, {
+        "flow": "sum", "samples": "sum", "pct_sum": "sum", "pct_n": "sum", "pct_min": "min"})
+
+
+def add_to_totals(spark: SparkSession, wh: Warehouse, layout: IngestLayout,
+                  profile: Profile) -> None:
+    """Adds the ingested readings that the totals don't hold yet."""
+    table = totals_table(spark, wh)
+    seen = table.mark({})
+    batches = ingested_batches(spark, layout, profile)
+    if table.mark() is not None and batches == seen:
+        return
+    # Compaction may have put old and new files into one part, so files are matched by name.
+    new_files = read_file_log(spark, layout, profile, after=seen).select(
+        F.col("source_file").alias("_file"))
+    readings = read_ingested(spark, layout, profile, after=seen)
+    readings = readings.join(new_files, readings["source_file"].eqNullSafe(new_files["_file"]),
+                             "left_semi")
+    table.add(per_timestamp(valid_readings(readings)), F.to_date("timestamp"), batches)
+
+
+def timestamp_totals(spark: SparkSession, wh: Warehouse, dates: list[dt.date]) -> DataFrame:
+    """The stored totals of service dates: a service day ends on the next calendar date."""
+    return totals_table(spark, wh).read(
+        {str(d + dt.timedelta(days=n)) for d in dates for n in (0, 1)})
+
+
+def ingested_batches(spark: SparkSession, layout: IngestLayout, profile: Profile) -> dict[str, int]:
+    """Flow -> number of the last micro-batch in its table."""
+    return {flow_name(f): last_batch(Versions(spark, layout.sink(f)).read())
+            for f in profile.ingest_folders}
+
+
+def purge_readings(spark: SparkSession, warehouse: str, profile: Profile = DEFAULT_PROFILE,
+                   prefix: str = "") -> list[str]:
+    """Drops all stored readings that the kept totals hold; station-days stay right.
+
+    Returns the folders that the readings table no longer uses. Their owner may delete them, and
+    the delivered files too. The log of files stays.
+    """
+    wh = Warehouse(warehouse, prefix)
+    held = totals_table(spark, wh).mark({})
+    freed = []
+    for folder in profile.ingest_folders:
+        table = Versions(spark, wh.layout("").sink(folder))
+        last = held.get(flow_name(folder), -1)
+        # A part that also holds later batches stays.
+        old = [p for p in table.read().get("parts", []) if p["last"] <= last]
+        if not old:
+            continue
+        empty = table.new_folder()
+        spark.createDataFrame([], READINGS_SCHEMA).write.parquet(empty)
+        table.commit(lambda now, old=old, empty=empty: {"parts": [
+            {**p, "rows": empty} if p in old else p for p in now["parts"]]})
+        freed += [p["rows"] for p in old]
+    return sorted(set(freed))
+
+
 def _count_names(profile: Profile) -> list[str]:
     return ["candidate_days", *(rule for rule, _ in completeness_rules(profile)), "dropped_days"]
 

@@ -146,10 +146,15 @@ def stored_parts(spark: SparkSession, layout: IngestLayout, kind: str = "rows",
     return {f: paths for f, paths in found.items() if paths}
 
 
-def read_ingested(spark: SparkSession, layout: IngestLayout,
-                  profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """The readings table: every committed part of every flow, in one scan."""
-    paths = [p for part in stored_parts(spark, layout, "rows", profile).values() for p in part]
+def read_ingested(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFAULT_PROFILE,
+                  after: dict[str, int] | None = None) -> DataFrame:
+    """The readings table: every committed part of every flow, in one scan.
+
+    ``after`` leaves out parts whose batches are all up to the given one of their flow.
+    """
+    parts = stored_parts(spark, layout, "rows", profile, after).values()
+    # Parts may share a folder.
+    paths = sorted({p for part in parts for p in part})
     if not paths:
         return spark.createDataFrame([], READINGS_SCHEMA)
     return spark.read.schema(READINGS_SCHEMA).parquet(*paths)

@@ -1,21 +1,24 @@
-"""Stateful streaming aggregates over the reading stream.
+"""Running and final totals of the reading stream.
 
-Running totals live in Spark's state store (checkpointed with the query, so a restart
-resumes without counting a file twice). Every micro-batch emits only the keys it changed
-(``update`` mode); the writer stores those rows under the micro-batch id, and the current
-table is the newest row of each key. A replayed batch overwrites its own folder, so the
-output is exactly once, and no batch rewrites rows it did not touch.
+Each micro-batch is aggregated by itself and then added to a stored table (see
+``sources.merged``), which notes the number of the batch in the same step. A batch that is run
+again after a failure finds itself there and adds nothing, so no file is counted twice, and the
+work of a batch depends on what arrived, not on how much is stored.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from stationcounts.functions import time as tf
 from stationcounts.functions.validity import is_valid
 from stationcounts.profile import DEFAULT_PROFILE, Profile
+from stationcounts.sources.merged import MergedTable
+from stationcounts.sources.versions import Versions
 from stationcounts.streaming.ingest import IngestLayout, await_all, reading_stream
 
 
@@ -32,52 +35,18 @@ def folders_glob(layout: IngestLayout, profile: Profile) -> str:
     return f"{layout.feed_root.rstrip('/')}/{parents.pop()}/{{{leaves}}}"
 
 
-def _union_stream(spark: SparkSession, layout: IngestLayout, profile: Profile) -> DataFrame:
-    return reading_stream(spark, folders_glob(layout, profile))
-
-
-def _upsert_log_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
+def run_batches(spark: SparkSession, layout: IngestLayout, profile: Profile, name: str,
+                write, **options) -> None:
+    """Gives every file not yet read to ``write``, in micro-batches in the order of landing."""
+    await_all([reading_stream(spark, folders_glob(layout, profile), **options)
+               .writeStream.queryName(name).foreachBatch(write)
+               .option("checkpointLocation", layout.checkpoint(name, name))
+               .trigger(availableNow=True).start()])
 
 
-def run_update_query(agg: DataFrame, out_path: str, checkpoint: str) -> None:
-    q = (agg.writeStream.outputMode("update")
-         .foreachBatch(_upsert_log_writer(out_path))
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True)
-         .start())
-    await_all([q])
-
-
-def current_rows(spark: SparkSession, out_path: str, keys: list[str],
-                 columns: list[str], schema: T.StructType | None = None) -> DataFrame:
-    """The newest emitted row of every key (an aggregate, not a window sort).
-
-    With the aggregate's ``schema`` the change log is read without inference, so a log
-    whose batches wrote no rows yet reads as empty.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType(list(schema.fields) + [
-            T.StructField("_batch", T.LongType()), T.StructField("batch_id", T.IntegerType())]))
-    log = reader.parquet(out_path)
-    values = [c for c in columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
-
-
-DAILY_COLUMNS = ["station", "service_date", "readings", "flow", "samples", "last_landed_at"]
-
-
-def daily_totals_query(stream: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Per station and service date: rows, flow, samples and the latest landing time of
-    the valid readings seen so far (partial aggregation happens before the state store)."""
-    valid = stream.filter(is_valid())
-    return valid.groupBy(
+def daily_totals(readings: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Rows, flow, samples and latest landing time of the valid readings of each station-day."""
+    return readings.filter(is_valid()).groupBy(
         "station", tf.service_date("timestamp", profile).alias("service_date")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum("total_flow").alias("flow"),
@@ -87,39 +56,112 @@ def daily_totals_query(stream: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
 
 def streaming_daily_totals(spark: SparkSession, layout: IngestLayout, out_path: str,
                            profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Process the files not yet read, then return the current totals table."""
-    agg = daily_totals_query(_union_stream(spark, layout, profile), profile)
-    run_update_query(agg, out_path, layout.checkpoint("daily_totals", "daily_totals"))
-    return current_rows(spark, out_path, ["station", "service_date"], DAILY_COLUMNS, agg.schema)
+    """Adds the files not yet read to the totals table, then returns it."""
+    table = MergedTable(
+        spark, out_path, "station bigint, service_date date, readings bigint, flow double, "
+        "samples bigint, last_landed_at timestamp_ntz",
+        {"readings": "sum", "flow": "sum", "samples": "sum", "last_landed_at": "max"})
 
+    def write(batch: DataFrame, number: int) -> None:
+        if table.mark(-1) < number:
+            table.add(daily_totals(batch, profile), F.col("service_date"), number)
 
-HOURLY_COLUMNS = ["district", "window_start", "flow", "samples", "readings", "late_rows"]
+    run_batches(spark, layout, profile, "station_day_totals", write)
+    return table.read()
 
 
-def hourly_district_query(stream: DataFrame, allowed_lateness_hours: int = 48) -> DataFrame:
-    """Clock-hour flow per district. A row counts in its window when it landed at most
-    ``allowed_lateness_hours`` after the window's end; later rows only count as late.
+class HourlyWindows:
+    """Hourly flow per district, published once no more rows can count.
 
-    The lateness rule compares each row's own landing time with its window, so the result
-    does not depend on how files are grouped into micro-batches.
+    A reading counts in its clock hour if it landed at most ``lateness`` after the hour's end. An
+    hour is final as soon as a file lands after that. Until then its totals are kept in ``open``;
+    then they move to ``final`` and never change. Later rows are only counted, in ``late``. So
+    the open hours are bounded by the lateness, however long the stream runs.
     """
-    valid = stream.filter(is_valid())
-    start = tf.truncate_to("timestamp", 60)
-    deadline = (start + F.make_dt_interval(F.lit(0), F.lit(1 + allowed_lateness_hours)))
-    rows = valid.select("district", start.alias("window_start"), "total_flow", "samples",
-                        (F.col("landed_at") > deadline).alias("late"))
-    on_time = ~F.col("late")
-    return rows.groupBy("district", "window_start").agg(
-        F.coalesce(F.sum(F.when(on_time, F.col("total_flow"))), F.lit(0.0)).alias("flow"),
-        F.coalesce(F.sum(F.when(on_time, F.col("samples").cast("long"))), F.lit(0)).alias("samples"),
-        F.count_if(on_time).alias("readings"),
-        F.count_if(F.col("late")).alias("late_rows"))
+
+    def __init__(self, spark: SparkSession, root: str, lateness: dt.timedelta):
+        hour = "district int, window_start timestamp_ntz"
+        totals = f"{hour}, flow double, samples bigint, readings bigint"
+        sums = dict.fromkeys(["flow", "samples", "readings"], "sum")
+        self.spark = spark
+        self.open = Versions(spark, f"{root}/open")
+        self.final = MergedTable(spark, f"{root}/final", totals, sums)
+        self.late = MergedTable(spark, f"{root}/late", f"{hour}, late_rows bigint",
+                                {"late_rows": "sum"})
+        self.deadline = F.col("window_start") + F.lit(dt.timedelta(hours=1) + lateness)
+
+    def add(self, batch: DataFrame, number: int) -> None:
+        """Counts a micro-batch and publishes the hours that it makes final."""
+        state = self.open.read()
+        if state.get("mark", -1) >= number:
+            return
+        before = state.get("clock")
+        clock = max(filter(None, [before, batch.agg(
+            F.max("landed_at").cast("string")).first()[0]]), default=None)
+        rows = batch.filter(is_valid()).withColumn("window_start", tf.truncate_to("timestamp", 60))
+        late = F.col("landed_at") > self.deadline
+        if before:
+            # A published hour stays as it is, even if a file is seen after its turn.
+            late |= self.deadline < F.lit(before).cast("timestamp_ntz")
+        counted = rows.groupBy("district", "window_start", late.alias("late")).agg(
+            F.sum("total_flow").alias("flow"), F.sum("samples").alias("samples"),
+            F.count("*").alias("readings"))
+        folder = self.open.new_folder()
+        counted.write.parquet(folder)
+        counted = self.spark.read.schema(counted.schema).parquet(folder)
+        day = F.to_date("window_start")
+        if self.late.mark(-1) < number:
+            self.late.add(counted.where("late").withColumnRenamed("readings", "late_rows"), day,
+                          number)
+        self._publish(counted.where("NOT late").drop("late"), clock, number)
+
+    def finish(self) -> None:
+        """Publishes the hours still open, because the feed has ended."""
+        state = self.open.read()
+        if state:
+            self._publish(self.spark.createDataFrame([], self.final.schema), "9999-12-31",
+                          state["mark"] + 1)
+
+    def _publish(self, fresh: DataFrame, clock: str | None, number: int) -> None:
+        """Adds ``fresh`` to the open hours and moves those to ``final`` that ended by ``clock``."""
+        folder = self.open.new_folder()
+        final = self.deadline < F.lit(clock).cast("timestamp_ntz")
+        (self.final.combine(self._open_hours().union(fresh.select(*self.final.schema.names)))
+         .withColumn("_final", F.coalesce(final, F.lit(False)))
+         .write.partitionBy("_final").parquet(folder))
+        if self.final.mark(-1) < number:
+            self.final.add(self._hours(folder, final=True), F.to_date("window_start"), number)
+        self.open.commit(lambda _: {"hours": folder, "clock": clock, "mark": number})
+
+    def _open_hours(self) -> DataFrame:
+        folder = self.open.read().get("hours")
+        return (self._hours(folder, final=False) if folder
+                else self.spark.createDataFrame([], self.final.schema))
+
+    def _hours(self, folder: str, final: bool) -> DataFrame:
+        schema = StructType([*self.final.schema, StructField("_final", BooleanType())])
+        return (self.spark.read.schema(schema).parquet(folder)
+                .where(F.col("_final") == final).drop("_final"))
+
+    def read(self) -> DataFrame:
+        """The published hours with the number of rows that came too late for each."""
+        both = self.final.read().withColumn("late_rows", F.lit(0).cast("long")).unionByName(
+            self.late.read(), allowMissingColumns=True)
+        return both.groupBy("district", "window_start").agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+              for c in ("flow", "samples", "readings", "late_rows")])
 
 
 def hourly_district_flow_stream(spark: SparkSession, layout: IngestLayout, out_path: str,
                                 profile: Profile = DEFAULT_PROFILE,
-                                allowed_lateness_hours: int = 48) -> DataFrame:
-    agg = hourly_district_query(_union_stream(spark, layout, profile), allowed_lateness_hours)
-    run_update_query(agg, out_path, layout.checkpoint("hourly_district", "hourly_district"))
-    return current_rows(spark, out_path, ["district", "window_start"], HOURLY_COLUMNS,
-                        agg.schema)
+                                allowed_lateness_hours: int = 48,
+                                finish: bool = False) -> DataFrame:
+    """Counts the files not yet read, then returns the hours that are final.
+
+    ``finish`` says that no more files will come, which makes every hour final.
+    """
+    hours = HourlyWindows(spark, out_path, dt.timedelta(hours=allowed_lateness_hours))
+    run_batches(spark, layout, profile, "hourly_windows", hours.add)
+    if finish:
+        hours.finish()
+    return hours.read()
