@@ -27,6 +27,15 @@ def station_meta_current(meta: DataFrame) -> DataFrame:
 def station_meta_history(meta: DataFrame) -> DataFrame:
     """Validity intervals per station: a new version starts wherever any attribute (NULL
     equals NULL) differs from the previous snapshot; name-only changes start none."""
+    return history_with_snapshots(meta).drop("snapshots")
+
+
+def history_with_snapshots(meta: DataFrame) -> DataFrame:
+    """The history, each version with the dates and names of its snapshots.
+
+    These let ``upsert_history`` split a version at the right date when a snapshot arrives late.
+    A version has one entry for each delivery of metadata during its life.
+    """
     snaps = meta.dropDuplicates(["station", "meta_date"])
     w = Window.partitionBy("station").orderBy("meta_date")
     changed = None
@@ -39,27 +48,33 @@ def station_meta_history(meta: DataFrame) -> DataFrame:
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     versions = marked.groupBy("station", "version").agg(
         F.min("meta_date").alias("valid_from"),
-        F.max_by(F.struct(*META_ATTRIBUTES, "station_name"), "meta_date").alias("v"))
+        F.max_by(F.struct(*META_ATTRIBUTES, "station_name"), "meta_date").alias("v"),
+        F.sort_array(F.collect_list(F.struct("meta_date", "station_name"))).alias("snapshots"))
     w2 = Window.partitionBy("station").orderBy("valid_from")
     out = versions.select(
         "station", *[F.col(f"v.{c}").alias(c) for c in META_ATTRIBUTES],
         clean_name(F.col("v.station_name")).alias("station_name"),
         "valid_from",
-        F.lead("valid_from").over(w2).alias("valid_to"))
+        F.lead("valid_from").over(w2).alias("valid_to"), "snapshots")
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def upsert_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Merge new snapshots into a stored history: a snapshot closes the open version only
-    when its attributes change; otherwise it just refreshes the open version's name.
+    """Merges snapshots into a history made by ``history_with_snapshots``.
 
-    Rebuilding from the union of the stored versions' first snapshots and the new ones
-    gives the same intervals as a full rebuild, because each stored version is constant.
+    A snapshot closes the open version only when attributes change. One that arrives late may
+    split an older version or move its start. Only stations with new snapshots are worked on
+    again; the result equals a history of all snapshots, in whatever order they arrive.
+    A snapshot of a station and date that the history holds already is ignored.
     """
-    stored = history.select(
-        "station", F.col("valid_from").alias("meta_date"), *META_ATTRIBUTES, "station_name")
-    fresh = snapshots.select("station", "meta_date", *META_ATTRIBUTES, "station_name")
-    return station_meta_history(stored.unionByName(fresh))
+    touched = snapshots.select("station").distinct()
+    stored = (history.join(touched, "station", "left_semi")
+              .select("station", *META_ATTRIBUTES, F.explode("snapshots").alias("snapshot"))
+              .select("station", *META_ATTRIBUTES, "snapshot.*"))
+    known = stored.select("station", "meta_date")
+    fresh = snapshots.select(*stored.columns).join(known, ["station", "meta_date"], "left_anti")
+    return history.join(touched, "station", "left_anti").unionByName(
+        history_with_snapshots(stored.unionByName(fresh)))
 
 
 def summary_with_location(summary: DataFrame, current: DataFrame) -> DataFrame:

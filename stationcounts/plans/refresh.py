@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from stationcounts.functions import time as tf
 from stationcounts.operators.calendar import eligible_readings
 from stationcounts.operators.cleaning import valid_readings
+from stationcounts.operators.metadata import history_with_snapshots, upsert_history
 from stationcounts.operators.rollup import (
     completeness_rules,
     days_from_timestamps,
@@ -41,6 +42,7 @@ from stationcounts.sources.tables import (
     check_name,
     materialize,
     parquet_relation,
+    read_table,
     register_view,
     table_comment,
     table_properties,
@@ -60,6 +62,7 @@ READINGS_COMMENT = "Five-minute detector readings, appended once per delivered f
 HOLIDAYS_COMMENT = "Dates excluded from weekday analysis, typed from the calendar"
 STATION_DAYS_COMMENT = ("Complete non-holiday weekday counts by station and 03:00-to-03:00 "
                         "service date")
+STATION_HISTORY_COMMENT = "Versions of each station's attributes with the dates they hold for"
 SUMMARY_COMMENT = "Typical non-holiday weekday count per station: sample-weighted average"
 
 PUBLISHED = ("readings", "holidays", "station_days", "station_summary")
@@ -310,6 +313,22 @@ def refresh_log(spark: SparkSession, warehouse: str, profile: Profile = DEFAULT_
                           for f in flows], "totals.*")
 
 
+def refresh_station_history(spark: SparkSession, snapshots: DataFrame, warehouse: str,
+                            prefix: str = "") -> DataFrame:
+    """Merges delivered metadata snapshots into the stored station history and returns it.
+
+    Deliveries may come in any order and more than once.
+    """
+    wh = Warehouse(warehouse, prefix)
+    path = wh.path("station_history")
+    if Versions(spark, path).read():
+        history = upsert_history(read_table(spark, path), snapshots)
+    else:
+        history = history_with_snapshots(snapshots)
+    return materialize(spark, history, path, wh.name("station_history"),
+                       STATION_HISTORY_COMMENT).drop("snapshots")
+
+
 def touched_service_dates(new_files: DataFrame, profile: Profile = DEFAULT_PROFILE) -> list:
     """Service dates inside the analysis window that the given file-log rows can touch.
 

@@ -6,7 +6,11 @@ import datetime as dt
 
 import pytest
 
-from stationcounts.operators.metadata import station_meta_history, upsert_history
+from stationcounts.operators.metadata import (
+    history_with_snapshots,
+    station_meta_history,
+    upsert_history,
+)
 from stationcounts.plans import jobs
 from stationcounts.schemas import STATION_META_SCHEMA
 
@@ -31,9 +35,26 @@ def test_history_versions_and_upsert(spark):
     assert v1.valid_to == dt.date(2025, 11, 1) and not v1.is_current
     assert v1.station_name == "n of Elm St"
     assert rows[(1, dt.date(2025, 11, 1))].is_current and rows[(2, dt.date(2025, 8, 15))].is_current
-    stored = station_meta_history(spark.createDataFrame(first, STATION_META_SCHEMA))
+    stored = history_with_snapshots(spark.createDataFrame(first, STATION_META_SCHEMA))
     merged = upsert_history(stored, spark.createDataFrame(later, STATION_META_SCHEMA))
-    assert sorted(merged.collect()) == sorted(full.collect())
+    assert sorted(merged.drop("snapshots").collect()) == sorted(full.collect())
+
+
+def test_stored_history_is_the_same_for_every_order_of_arrival(spark):
+    """A station with lengths 1, 2, 1, 1 and another that never changes; values are made up."""
+    deliveries = [[snapshot(1, dt.date(2025, month, 1), length, f"name {month}"),
+                   snapshot(2, dt.date(2025, month, 1), None, "RAMP")]
+                  for month, length in [(6, 1.0), (7, 2.0), (8, 1.0), (9, 1.0)]]
+    rows = [row for part in deliveries for row in part]
+    full = sorted(station_meta_history(
+        spark.createDataFrame(rows, STATION_META_SCHEMA)).collect())
+    assert len(full) == 4
+    for order in [(3, 0, 2, 1), (0, 2, 3, 1), (1, 3, 1, 0, 2)]:
+        history = history_with_snapshots(spark.createDataFrame([], STATION_META_SCHEMA))
+        for i in order:
+            history = upsert_history(history, spark.createDataFrame(
+                deliveries[i], STATION_META_SCHEMA))
+        assert sorted(history.drop("snapshots").collect()) == full
 
 
 def test_partitioned_store_reads_back_and_prunes_months(spark, sf01):
