@@ -18,6 +18,7 @@ from stationcounts.operators import (
     audit,
     changes,
     cleaning,
+    corridors,
     metadata,
     modeling,
     performance,
@@ -519,6 +520,29 @@ def corridor_flow_balance(spark: SparkSession, tables_dir: str,
     return reliability.corridor_flow_balance(summary_with_location(spark, tables_dir, profile))
 
 
+def _corridor_speeds(spark: SparkSession, tables_dir: str,
+                     profile: Profile) -> tuple[DataFrame, DataFrame]:
+    """Speeds by station and slot, and the stations of each corridor."""
+    return (corridors.slot_speeds(_valid_full(spark, tables_dir, profile), profile),
+            corridors.corridor_stations(station_meta_current(spark, tables_dir)))
+
+
+def corridor_trip_times(spark: SparkSession, tables_dir: str,
+                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """How long a drive along each freeway takes, for every departure time."""
+    def store(df: DataFrame) -> DataFrame:
+        return materialize(spark, df, scratch_dir(spark, "corridor-trips"))
+
+    return corridors.corridor_trip_times(*_corridor_speeds(spark, tables_dir, profile), store,
+                                         profile)
+
+
+def bottleneck_episodes(spark: SparkSession, tables_dir: str,
+                        profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Where and when traffic queues at one station while it runs freely at the next."""
+    return corridors.bottleneck_episodes(*_corridor_speeds(spark, tables_dir, profile), profile)
+
+
 # --- modelling ----------------------------------------------------------------------------
 
 def interpolated_station_days(spark: SparkSession, tables_dir: str,
