@@ -252,3 +252,13 @@ def test_a_view_of_the_caller_is_left_alone(spark, layout):
         assert spark.table("v_readings").count() == 3
     finally:
         spark.catalog.dropTempView("v_readings")
+
+
+def test_only_parts_with_the_wanted_dates_are_read(spark, layout):
+    write_file(layout.feed_root, sep("d04_a"), full_day(WED))
+    ing.run_flows(spark, layout)
+    write_file(layout.feed_root, sep("d04_b"), full_day(WED + dt.timedelta(days=5)))
+    ing.run_flows(spark, layout)
+    found = ing.read_ingested(spark, layout, dates=[WED])
+    assert {r.source_file for r in found.select("source_file").distinct().collect()} == {
+        sep("d04_a")}
