@@ -262,3 +262,16 @@ def test_only_parts_with_the_wanted_dates_are_read(spark, layout):
     found = ing.read_ingested(spark, layout, dates=[WED])
     assert {r.source_file for r in found.select("source_file").distinct().collect()} == {
         sep("d04_a")}
+
+
+def test_refresh_with_weekend_files_only_is_logged_but_stores_no_days(spark, layout):
+    write_file(layout.feed_root, sep("d04_a"), full_day(WED))
+    wh = tempfile.mkdtemp(prefix="wh-test-")
+    cal = calendar_frame(spark)
+    refresh.refresh_station_days(spark, layout.feed_root, cal, wh)
+    before = set(os.listdir(f"{wh}/station_days"))
+    saturday = full_day(WED + dt.timedelta(days=3))
+    write_file(layout.feed_root, sep("d04_b"), saturday)
+    assert refresh.refresh_station_days(spark, layout.feed_root, cal, wh).count() == 1
+    assert set(os.listdir(f"{wh}/station_days")) == before
+    assert [r.sept_2025_rows for r in refresh.refresh_log(spark, wh).collect()] == [288, 288]
