@@ -6,7 +6,7 @@ then rolled up, so no step needs a distinct count over the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcounts.functions import text as tx
@@ -19,20 +19,24 @@ from stationcounts.session import checkpoint_root
 def duplicate_readings(valid_full: DataFrame) -> DataFrame:
     """Station timestamps delivered on two or more valid rows, and whether copies agree.
 
-    Rows are first grouped by flow and file as well, so that the distinct values of a timestamp
-    are counted among its few groups, without expanding every row once per distinct count.
+    Most timestamps have one row. These go right after the only shuffle, so no aggregation holds
+    them. The others are first grouped by flow and file as well, so that the distinct values of a
+    timestamp are counted among its few groups, without expanding every row once per distinct count.
     """
-    versions = valid_full.groupBy("station", "timestamp", "total_flow", "source_file").agg(
+    same_time = Window.partitionBy("station", "timestamp")
+    repeated = valid_full.select(
+        "station", "timestamp", "total_flow", "source_file", "landed_at",
+        F.count(F.lit(1)).over(same_time).alias("copies")).filter(F.col("copies") >= 2)
+    versions = repeated.groupBy("station", "timestamp", "total_flow", "source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"))
-    out = versions.groupBy("station", "timestamp").agg(
+    return versions.groupBy("station", "timestamp").agg(
         F.sum("rows").alias("copies"),
         F.size(F.collect_set("total_flow")).cast("long").alias("distinct_flows"),
         F.size(F.collect_set("source_file")).cast("long").alias("files"),
         F.min("first_landed").alias("first_landed_at"),
         F.max("last_landed").alias("last_landed_at"))
-    return out.filter(F.col("copies") >= 2)
 
 
 def off_grid_readings(valid_full: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -44,3 +44,8 @@ def test_no_python_in_report_plans(spark, sf001):
                  "station_coverage_report", "meta_mismatch", "day_completion_times"]:
         text = formatted(getattr(jobs, name)(spark, sf001))
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text, name
+
+
+def test_repeats_are_found_with_one_shuffle(spark, sf001):
+    text = plan(jobs.duplicate_readings(spark, sf001))
+    assert text.count("Exchange hashpartitioning") == 1
