@@ -49,3 +49,8 @@ def test_no_python_in_report_plans(spark, sf001):
 def test_repeats_are_found_with_one_shuffle(spark, sf001):
     text = plan(jobs.duplicate_readings(spark, sf001))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_clusters_are_made_from_stored_shares(spark, sf001):
+    files = jobs.station_profile_clusters(spark, sf001, k=2).inputFiles()
+    assert not [f for f in files if "detector_readings" in f]
