@@ -213,7 +213,7 @@ def add_to_totals(spark: SparkSession, wh: Warehouse, layout: IngestLayout,
     new_files = read_file_log(spark, layout, profile, after=seen).select(
         F.col("source_file").alias("_file"))
     readings = read_ingested(spark, layout, profile, after=seen)
-    readings = readings.join(new_files, readings["source_file"].eqNullSafe(new_files["_file"]),
+    readings = readings.join(F.broadcast(new_files), readings["source_file"].eqNullSafe(new_files["_file"]),
                              "left_semi")
     table.add(per_timestamp(valid_readings(readings)), F.to_date("timestamp"), batches)
 
