@@ -16,6 +16,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -214,7 +215,8 @@ def compact(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFAUL
 
     Runs beside readers and ingestion: batches that are added meanwhile stay in the table, and
     the checkpoints are not touched, so no delivered file is read again. A flow that is one part
-    already is left alone.
+    already is left alone. All flows are rewritten at the same time, because the few files of one
+    would leave most cores idle.
     """
     def rewrite(folder: str) -> None:
         table = Versions(spark, layout.sink(folder))
@@ -237,8 +239,8 @@ def compact(spark: SparkSession, layout: IngestLayout, profile: Profile = DEFAUL
 
         table.commit(swap)
 
-    for folder in profile.ingest_folders:
-        rewrite(folder)
+    with ThreadPoolExecutor(len(profile.ingest_folders)) as pool:
+        list(pool.map(rewrite, profile.ingest_folders))
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:

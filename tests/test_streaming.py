@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -275,3 +276,20 @@ def test_refresh_with_weekend_files_only_is_logged_but_stores_no_days(spark, lay
     assert refresh.refresh_station_days(spark, layout.feed_root, cal, wh).count() == 1
     assert set(os.listdir(f"{wh}/station_days")) == before
     assert [r.sept_2025_rows for r in refresh.refresh_log(spark, wh).collect()] == [288, 288]
+
+
+def test_all_flows_are_compacted_at_the_same_time(spark, layout, monkeypatch):
+    day = full_day(WED)
+    for name, rows in (("a", day[:100]), ("b", day[100:])):
+        for month in ("09", "10"):
+            write_file(layout.feed_root, f"station_5min/2025/{month}/d04_{name}.parquet", rows)
+        ing.run_flows(spark, layout)
+    both, size = threading.Barrier(2, timeout=20), ing.folder_bytes
+
+    def wait_for_the_other_flow(*args):
+        both.wait()
+        return size(*args)
+
+    monkeypatch.setattr(ing, "folder_bytes", wait_for_the_other_flow)
+    ing.compact(spark, layout)
+    assert ing.read_ingested(spark, layout).count() == 2 * 288
