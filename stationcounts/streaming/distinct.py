@@ -96,6 +96,6 @@ def ingest_distinct(spark: SparkSession, layout: IngestLayout, out_path: str,
     All waiting files form one batch: files that landed at the same time are then taken by name.
     """
     readings = DistinctReadings(spark, out_path, memory)
-    run_batches(spark, layout, profile, "distinct_readings", readings.add,
+    run_batches(spark, layout, profile, "distinct_readings", readings.add, COLUMNS,
                 max_files_per_trigger=None)
     return readings.read()

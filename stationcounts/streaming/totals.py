@@ -36,10 +36,13 @@ def folders_glob(layout: IngestLayout, profile: Profile) -> str:
 
 
 def run_batches(spark: SparkSession, layout: IngestLayout, profile: Profile, name: str,
-                write, **options) -> None:
-    """Gives every file not yet read to ``write``, in micro-batches in the order of landing."""
+                write, columns: list[str], **options) -> None:
+    """Gives every file not yet read to ``write``, in micro-batches in the order of landing.
+
+    Each use of a micro-batch decodes all of its columns, so it holds only the named ``columns``.
+    """
     await_all([reading_stream(spark, folders_glob(layout, profile), **options)
-               .writeStream.queryName(name).foreachBatch(write)
+               .select(*columns).writeStream.queryName(name).foreachBatch(write)
                .option("checkpointLocation", layout.checkpoint(name, name))
                .trigger(availableNow=True).start()])
 
@@ -66,7 +69,8 @@ def streaming_daily_totals(spark: SparkSession, layout: IngestLayout, out_path:
         if table.mark(-1) < number:
             table.add(daily_totals(batch, profile), F.col("service_date"), number)
 
-    run_batches(spark, layout, profile, "station_day_totals", write)
+    run_batches(spark, layout, profile, "station_day_totals", write,
+                ["station", "timestamp", "total_flow", "samples", "landed_at"])
     return table.read()
 
 
@@ -96,19 +100,25 @@ class HourlyWindows:
         if state.get("mark", -1) >= number:
             return
         before = state.get("clock")
-        clock = max(filter(None, [before, batch.agg(
-            F.max("landed_at").cast("string")).first()[0]]), default=None)
-        rows = batch.filter(is_valid()).withColumn("window_start", tf.truncate_to("timestamp", 60))
+        # Invalid readings move the clock too, so they form a group of their own.
+        valid = F.coalesce(is_valid(), F.lit(False))
+        rows = batch.select(
+            valid.alias("valid"), F.when(valid, F.col("district")).alias("district"),
+            F.when(valid, tf.truncate_to("timestamp", 60)).alias("window_start"),
+            "total_flow", "samples", "landed_at")
         late = F.col("landed_at") > self.deadline
         if before:
             # A published hour stays as it is, even if a file is seen after its turn.
             late |= self.deadline < F.lit(before).cast("timestamp_ntz")
-        counted = rows.groupBy("district", "window_start", late.alias("late")).agg(
+        counted = rows.groupBy("valid", "district", "window_start", late.alias("late")).agg(
             F.sum("total_flow").alias("flow"), F.sum("samples").alias("samples"),
-            F.count("*").alias("readings"))
+            F.count("*").alias("readings"), F.max("landed_at").alias("landed_at"))
         folder = self.open.new_folder()
         counted.write.parquet(folder)
         counted = self.spark.read.schema(counted.schema).parquet(folder)
+        clock = max(filter(None, [before, counted.agg(
+            F.max("landed_at").cast("string")).first()[0]]), default=None)
+        counted = counted.where("valid").drop("valid", "landed_at")
         day = F.to_date("window_start")
         if self.late.mark(-1) < number:
             self.late.add(counted.where("late").withColumnRenamed("readings", "late_rows"), day,
@@ -161,7 +171,8 @@ def hourly_district_flow_stream(spark: SparkSession, layout: IngestLayout, out_p
     ``finish`` says that no more files will come, which makes every hour final.
     """
     hours = HourlyWindows(spark, out_path, dt.timedelta(hours=allowed_lateness_hours))
-    run_batches(spark, layout, profile, "hourly_windows", hours.add)
+    run_batches(spark, layout, profile, "hourly_windows", hours.add,
+                ["district", "station", "timestamp", "total_flow", "samples", "landed_at"])
     if finish:
         hours.finish()
     return hours.read()

@@ -14,6 +14,7 @@ import pytest
 from builders import calendar_frame, full_day
 
 from stationcounts.plans import refresh
+from stationcounts.profile import DEFAULT_PROFILE
 from stationcounts.schemas import READING_COLUMNS
 from stationcounts.streaming import ingest as ing
 from stationcounts.streaming import totals
@@ -118,6 +119,33 @@ def test_hourly_stream_counts_late_rows_apart(spark, layout):
     assert (row.readings, row.late_rows, row.flow, row.samples) == (1, 1, 10.0, 10)
 
 
+def test_hourly_windows_read_each_batch_once(spark, layout):
+    from builders import frame, reading
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    ts = dt.datetime(2025, 9, 3, 8, 0)
+    first = frame(spark, [reading(ts, landed_at=ts + dt.timedelta(hours=2))])
+    # The second batch holds an invalid reading only, which still ends the first one's hour.
+    second = frame(spark, [reading(ts, samples=0, landed_at=ts + dt.timedelta(hours=50))])
+    hours = totals.HourlyWindows(spark, layout.table_root + "_hourly", dt.timedelta(hours=48))
+    for number, (batch, final) in enumerate([(first, 0), (second, 1)]):
+        hours.add(batch.mapInArrow(count, batch.schema), number)
+        assert seen.value == number + 1 and hours.read().count() == final
+
+
+def test_batches_hold_only_the_wanted_columns(spark, layout):
+    write_file(layout.feed_root, sep("d04_a"), full_day(WED)[:10])
+    seen = []
+    totals.run_batches(spark, layout, DEFAULT_PROFILE, "wanted_columns",
+                       lambda batch, _: seen.append(batch.columns), ["station", "landed_at"])
+    assert seen == [["station", "landed_at"]]
+
+
 def test_refresh_all_publishes_four_tables(spark, layout):
     day = full_day(WED)
     write_file(layout.feed_root, sep("d04_a"), day)
