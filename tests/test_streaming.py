@@ -321,3 +321,9 @@ def test_all_flows_are_compacted_at_the_same_time(spark, layout, monkeypatch):
     monkeypatch.setattr(ing, "folder_bytes", wait_for_the_other_flow)
     ing.compact(spark, layout)
     assert ing.read_ingested(spark, layout).count() == 2 * 288
+
+
+def test_a_large_file_is_stored_by_several_tasks(spark, layout):
+    write_file(layout.feed_root, sep("d04_a"), full_day(WED))
+    stored = ing.ingest(spark, layout)
+    assert stored.count() == 288 and len(stored.inputFiles()) > 1
