@@ -13,6 +13,7 @@ from builders import calendar_frame, frame, full_day, reading
 from test_streaming import layout, sep, write_file  # noqa: F401
 
 from stationcounts.plans import pipeline, refresh
+from stationcounts.streaming import distinct
 from stationcounts.streaming import ingest as ing
 from stationcounts.streaming.distinct import DistinctReadings
 from stationcounts.streaming.totals import HourlyWindows
@@ -51,6 +52,14 @@ def test_distinct_readings_equal_a_walk_through_all_rows(spark):
     assert sorted(repr(tuple(r)) for r in table.read().collect()) == first_copies(rows, memory)
 
 
+def test_copies_that_land_close_together_are_not_walked_through(spark, monkeypatch):
+    monkeypatch.delattr(distinct, "kept_copies")
+    table = DistinctReadings(spark, tempfile.mkdtemp(prefix="distinct-test-"), dt.timedelta(days=30))
+    table.add(frame(spark, [landed(2, "b"), landed(1, "c"), landed(1, "a"), landed(1, "a")]), 0)
+    table.add(frame(spark, [landed(9, "d"), landed(9, "d", station=2)]), 1)
+    assert sorted((r.station, r.source_file) for r in table.read().collect()) == [(1, "a"), (2, "d")]
+
+
 def test_hours_are_published_once_when_final(spark):
     root = tempfile.mkdtemp(prefix="hours-test-")
 
