@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 import threading
 
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from builders import calendar_frame, full_day
+from pyspark.sql import functions as F
 
 from stationcounts.plans import refresh
 from stationcounts.profile import DEFAULT_PROFILE
@@ -327,3 +329,21 @@ def test_a_large_file_is_stored_by_several_tasks(spark, layout):
     write_file(layout.feed_root, sep("d04_a"), full_day(WED))
     stored = ing.ingest(spark, layout)
     assert stored.count() == 288 and len(stored.inputFiles()) > 1
+
+
+def test_large_files_are_dealt_to_different_tasks(spark, layout):
+    draw = random.Random(1)
+    slots = full_day(WED)
+    large = [r[:9] + (draw.random(), draw.random(), draw.random()) + r[12:] for r in slots * 12]
+    for n in range(40):
+        write_file(layout.feed_root, sep(f"d04_{n}"), large if n < 8 else slots[:10])
+    tasks = []
+
+    def count(batch, _):
+        tasks.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    ing.await_all([ing.reading_stream(spark, layout.source("station_5min/2025/09"))
+                   .writeStream.foreachBatch(count).trigger(availableNow=True)
+                   .option("checkpointLocation", f"{layout.checkpoint_root}/count").start()])
+    assert sum(tasks) == 8 * len(large) + 32 * 10
+    assert max(tasks) < 2 * len(large)
